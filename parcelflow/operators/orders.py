@@ -223,3 +223,12 @@ def order_local_times(orders: DataFrame, jobs: DataFrame, rules: ZoneRules = Zon
     return joined.select(
         "order_id", "zip", "state", zone.alias("time_zone"), to_local_time(F.col("order_date"), zone).alias("order_date_local")
     )
+
+
+def business_day_due_dates(starts: DataFrame, holidays, horizon_days: int = 17) -> DataFrame:
+    """Add ``due_date``: the ``n``-th business day after ``start_date`` within the horizon (else NULL)."""
+    from parcelflow.functions.timefuncs import add_business_days
+
+    return starts.withColumn(
+        "due_date", add_business_days(F.col("start_date"), F.col("n"), holidays, horizon_days)
+    )
