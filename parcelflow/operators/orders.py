@@ -189,8 +189,8 @@ def sort_hub_code(events: DataFrame, rules: SortHubRules = SortHubRules()) -> Da
     )
 
 
-def due_time(orders: DataFrame, accounts: DataFrame, rules: ServiceRules = ServiceRules()) -> DataFrame:
-    """Delivery cut-off time of day of every order.
+def due_time_column(rules: ServiceRules = ServiceRules()):
+    """Cut-off time of day (``HH:mm:ss`` text) from ``service_name`` and ``customer_name`` columns.
 
     The first customer override whose name substring occurs in the customer
     name (case-sensitive) and whose services include the upper-cased service
@@ -206,12 +206,16 @@ def due_time(orders: DataFrame, accounts: DataFrame, rules: ServiceRules = Servi
     fallback = F.coalesce(F.try_element_at(cut_map, key), F.lit(rules.default_cutoff)) if cut_map is not None else F.lit(
         rules.default_cutoff
     )
-    value = expr.otherwise(fallback) if expr is not None else fallback
+    return expr.otherwise(fallback) if expr is not None else fallback
+
+
+def due_time(orders: DataFrame, accounts: DataFrame, rules: ServiceRules = ServiceRules()) -> DataFrame:
+    """Delivery cut-off time of day of every order (see :func:`due_time_column`)."""
     acct = accounts.select(F.col("id").alias("customer_id"), "customer_name")
     return (
         orders.select(F.col("id").alias("order_id"), "customer_id", "service_name")
         .join(acct, "customer_id", "left")
-        .select("order_id", value.alias("due_time"))
+        .select("order_id", due_time_column(rules).alias("due_time"))
     )
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from parcelflow.functions.names import name_key
 from parcelflow.functions.timefuncs import week_ending
 from parcelflow.operators import deliveries as ops
+from parcelflow.operators import enrichment, ontime
+from parcelflow.operators.orders import due_time_column
+from parcelflow.operators.relational import filter_membership
 from parcelflow.plans.defaults import as_date, latest_scan_date, period_end_or_default
 from parcelflow.rules import DEFAULT_RULES, Rules
 from parcelflow.sources.tables import Tables
@@ -93,3 +96,72 @@ def approx_scan_gap_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.percentile_approx("gap", 0.5, accuracy).cast("double").alias("p50_minutes"),
         F.percentile_approx("gap", 0.9, accuracy).cast("double").alias("p90_minutes"),
     )
+
+
+def enriched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countable scans with order, account, jobs, pieces, territory, newest fees and first milestones.
+
+    One row per countable scan and delivery job of its order; the
+    ``attempt_number`` is the scan's position among its order's countable
+    scans, numbered before the job join so extra jobs never extend it.
+    """
+    t = Tables(spark, data_dir)
+    countable = ontime.attempt_numbers(ops.countable_pods(t.pods))
+    return enrichment.enrich_deliveries(
+        countable, t.parcel_orders, t.shipper_accounts, t.order_jobs, t.order_pieces,
+        t.order_fees, t.order_events, t.zip_codes, t.territories,
+    )
+
+
+def _on_time_rows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    rows = enriched_deliveries(spark, data_dir)
+    rows = ontime.possession_date(rows, rules.accounts, rules.transit)
+    rows = ontime.transit_days(rows, rules.accounts, rules.transit)
+    rows = rows.withColumn("due_time", due_time_column(rules.services))
+    return ontime.on_time(rows, rules.calendar)
+
+
+def possession_date(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Local date the carrier took each parcel, per countable scan and delivery job."""
+    rows = ontime.possession_date(enriched_deliveries(spark, data_dir), rules.accounts, rules.transit)
+    return rows.select(
+        "id", "order_id", "event", "account_number", "terminal_name", "order_date", "sort_scan_time",
+        "hub_arrival_time", "out_for_delivery_time", "possession_date",
+    )
+
+
+def transit_days(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Attempt number and allowed business days (``tnt``) per countable scan and delivery job."""
+    rows = ontime.transit_days(enriched_deliveries(spark, data_dir), rules.accounts, rules.transit)
+    return rows.select("id", "order_id", "event", "delivery_time", "account_number", "terminal_name", "delivery_zip",
+                       "attempt_number", "tnt")
+
+
+def on_time_flag(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether each countable scan met its business-day due date at the order's cut-off time."""
+    rows = _on_time_rows(spark, data_dir, rules)
+    return rows.select("id", "order_id", "event", "delivery_time", "possession_date", "tnt", "business_due_date",
+                       "due_time", "on_time")
+
+
+def on_time_rate_by_terminal_week(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Share of on-time countable scans per delivery terminal and pay week (Saturday ending).
+
+    Scans without a possession date have no on-time flag and are not
+    counted; the mean is a plain ``groupBy`` average, so each task keeps a
+    partial (sum, count) and only those are shuffled.
+    """
+    rows = _on_time_rows(spark, data_dir, rules)
+    otp = rows.where(
+        filter_membership(F.col("account_number"), rules.accounts.internal | rules.accounts.partner | rules.accounts.mistaken,
+                          negate=True)
+    )
+    return (
+        otp.where(F.col("on_time").isNotNull())
+        .groupBy("terminal_name", week_ending(F.col("delivery_date")).alias("week_ending"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.sum("on_time").alias("on_time_deliveries"),
+            F.avg("on_time").alias("on_time_rate"),
+        )
+    )

@@ -126,6 +126,28 @@ class WorkforceRules:
     stops_without_hours_min: int = 20
 
 
+@dataclass(frozen=True)
+class TransitRules:
+    """Terminals and customers that move the possession date or add transit days.
+
+    Terminal names are compared trimmed; customers are account numbers.
+    """
+
+    remote_terminals: frozenset[str] = frozenset({"HRB Terminal", "MSA Terminal"})
+    remote_customers: frozenset[str] = frozenset({"RTX014", "SIG410"})
+    # ZIP3 areas of remote deliveries that get one more transit day.
+    remote_zip3: frozenset[str] = frozenset({"939", "959"})
+    same_day_terminal: str = "NVA Terminal"
+    # Hub arrivals at the same-day terminal inside this time-of-day window keep the hub date.
+    same_day_window: tuple[str, str] = ("17:00:00", "23:59:00")
+    late_sort_terminals: frozenset[str] = frozenset({"BRK Terminal", "CDR Terminal"})
+    priority_customers: frozenset[str] = frozenset({"PHX300", "STT123"})
+    # Hub arrival from this hour keeps the hub date; sorts from late_sort_hour or before early_sort_hour are late.
+    evening_hour: int = 17
+    late_sort_hour: int = 21
+    early_sort_hour: int = 4
+
+
 @dataclass(frozen=True)
 class Rules:
     """All rule groups; ``Rules()`` gives the demo configuration."""
@@ -137,6 +159,7 @@ class Rules:
     sort_hubs: SortHubRules = field(default_factory=SortHubRules)
     stops: StopRules = field(default_factory=StopRules)
     workforce: WorkforceRules = field(default_factory=WorkforceRules)
+    transit: TransitRules = field(default_factory=TransitRules)
 
 
 DEFAULT_RULES = Rules()
