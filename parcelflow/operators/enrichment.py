@@ -68,7 +68,8 @@ def enrich_deliveries(
     NULL job columns.
     """
     o = orders.select(
-        F.col("id").alias("order_id"), "customer_id", "service_name", "order_date", "due_date", "pod_name"
+        F.col("id").alias("order_id"), "customer_id", "service_name", "order_date", "due_date", "pod_name",
+        "reference_one", "reference_two", "notes",
     )
     a = accounts.select(F.col("id").alias("customer_id"), "account_number", "customer_name")
     # resolve_territory keeps one row per job: every lookup side is unique on its key

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.numbers import parse_decimal_text
@@ -170,13 +170,8 @@ def classify_packages(
     )
 
 
-def sort_hub_code(events: DataFrame, rules: SortHubRules = SortHubRules()) -> DataFrame:
-    """Sort-hub code of every sort-scan event (type 6) from keywords in its note.
-
-    The first keyword in list order that occurs in the note (any case) wins;
-    otherwise the note's first three characters upper-cased; NULL note gives NULL.
-    """
-    note = F.col("event_note")
+def sort_hub_column(note: Column, rules: SortHubRules = SortHubRules()) -> Column:
+    """Sort-hub code from a scan note: the first listed keyword found (any case), else its first three characters upper-cased."""
     lowered = F.lower(note)
     expr = None
     for keyword, code in rules.keywords:
@@ -184,8 +179,17 @@ def sort_hub_code(events: DataFrame, rules: SortHubRules = SortHubRules()) -> Da
         expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
     fallback = F.upper(F.substring(note, 1, 3))
     code_col = (expr.otherwise(fallback) if expr is not None else fallback)
+    return F.when(note.isNull(), F.lit(None)).otherwise(code_col)
+
+
+def sort_hub_code(events: DataFrame, rules: SortHubRules = SortHubRules()) -> DataFrame:
+    """Sort-hub code of every sort-scan event (type 6) from keywords in its note.
+
+    The first keyword in list order that occurs in the note (any case) wins;
+    otherwise the note's first three characters upper-cased; NULL note gives NULL.
+    """
     return events.where(F.col("event_id") == 6).select(
-        "id", "order_id", "event_note", F.when(note.isNull(), F.lit(None)).otherwise(code_col).alias("hub_code")
+        "id", "order_id", "event_note", sort_hub_column(F.col("event_note"), rules).alias("hub_code")
     )
 
 

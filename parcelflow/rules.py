@@ -41,6 +41,8 @@ class AccountRules:
     order_date_possession: frozenset[str] = frozenset({"MON055"})
     # Two extra transit days.
     slow: frozenset[str] = frozenset({"LHX900"})
+    # Customer-name prefix of priority shippers whose STAT services pay the premium stop rate.
+    priority_name_prefix: str = "STATCARE"
 
 
 @dataclass(frozen=True)
