@@ -156,6 +156,7 @@ def resolve_employees(lines: DataFrame, directory: DataFrame, period_end, rules:
         "job_title",
         "employee_status",
         "location",
+        "hire_date",
         "pay_rate_1",
         F.when(F.coalesce(F.col("pay_rate_7"), F.lit(0.0)) == 0, F.col("pay_rate_1")).otherwise(F.col("pay_rate_7")).alias("base_rate"),
     )

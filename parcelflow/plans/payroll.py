@@ -25,15 +25,20 @@ REFRESH_MONTHS = 6
 
 
 def delivery_rows(spark: SparkSession, data_dir: str, as_of=None, months: int = REFRESH_MONTHS,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, since=None) -> DataFrame:
     """Countable scans of the horizon, enriched, with on-time, package class and sort hub columns.
 
     The horizon starts ``months`` calendar months before ``as_of`` (default:
-    the newest scan date); the bound reaches the Parquet scan as a pushed filter.
+    the newest scan date), or at ``since`` when given; the bound reaches the
+    Parquet scan as a pushed filter.
     """
     t = Tables(spark, data_dir)
-    end = latest_scan_date(spark, data_dir) if as_of is None else as_date(as_of)
-    pods = t.pods.where(F.col("pod_datetime") >= F.add_months(end, -months).cast("timestamp_ntz"))
+    if since is None:
+        end = latest_scan_date(spark, data_dir) if as_of is None else as_date(as_of)
+        start = F.add_months(end, -months)
+    else:
+        start = as_date(since)
+    pods = t.pods.where(F.col("pod_datetime") >= start.cast("timestamp_ntz"))
     countable = ontime.attempt_numbers(dops.countable_pods(pods))
     rows = enrichment.enrich_deliveries(
         countable, t.parcel_orders, t.shipper_accounts, t.order_jobs, t.order_pieces,
@@ -49,11 +54,11 @@ def delivery_rows(spark: SparkSession, data_dir: str, as_of=None, months: int =
 
 
 def attributed_payroll_rows(spark: SparkSession, data_dir: str, period_end=None, as_of=None,
-                            rules: Rules = DEFAULT_RULES) -> DataFrame:
+                            rules: Rules = DEFAULT_RULES, since=None) -> DataFrame:
     """Payroll scans attributed to directory drivers, with signature deductions and stop counts."""
     t = Tables(spark, data_dir)
     end = period_end_or_default(spark, data_dir, period_end)
-    rows = ops.payroll_extract(delivery_rows(spark, data_dir, as_of, rules=rules), rules.accounts)
+    rows = ops.payroll_extract(delivery_rows(spark, data_dir, as_of, rules=rules, since=since), rules.accounts)
     rows = dops.attribute_drivers(rows, t.employee_directory, end, rules.workforce)
     rows = ops.signature_deductions(rows, rules.accounts)
     return dops.stop_counts(rows, rules.accounts, rules.services, rules.stops)
@@ -88,6 +93,14 @@ def signature_deductions(spark: SparkSession, data_dir: str, period_end=None, as
     )
 
 
+def rated_detail(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Payable detail scans of attributed payroll rows with final stops, consolidation and rate flags."""
+    rows = dops.detail_rows(attributed, rules.accounts, rules.services)
+    rows = dops.final_stop_counts(rows, rules.accounts, rules.stops)
+    rows = dops.consolidate_stops(rows, rules.accounts, rules.stops)
+    return ops.rate_stops(rows, rules.accounts, rules.services)
+
+
 def _detail(spark: SparkSession, data_dir: str, period_end, as_of, rules: Rules) -> DataFrame:
     rows = dops.detail_rows(attributed_payroll_rows(spark, data_dir, period_end, as_of, rules), rules.accounts, rules.services)
     rows = dops.final_stop_counts(rows, rules.accounts, rules.stops)
