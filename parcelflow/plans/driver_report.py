@@ -16,12 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.operators import audits
 from parcelflow.operators import driver_lines as dl
 from parcelflow.operators import payroll as pops
 from parcelflow.operators import timecards as tops
 from parcelflow.plans import payroll
 from parcelflow.plans.defaults import period_end_or_default
 from parcelflow.rules import DEFAULT_RULES, Rules
+from parcelflow.session import scratch_path
+from parcelflow.sources import store
 from parcelflow.sources.tables import Tables
 
 PERIOD_DAYS = 14
@@ -97,6 +100,24 @@ class DriverReport:
     def report(self) -> DataFrame:
         return dl.lunch_errors(dl.off_clock_pods(self.paid(), self.rules.workforce))
 
+    def pickups(self) -> DataFrame:
+        rows = pops.pickup_extract(self.attributed, self.rules.accounts)
+        return rows.select(F.col("driver_name").alias("final_name"), F.col("delivery_date").alias("date"), "delivery_time")
+
+    def audited(self) -> DataFrame:
+        """The report lines with clock and end-of-shift audit messages."""
+        df = self.report()
+        if "report_id" not in df.columns:
+            df = df.withColumn("report_id", F.lit(None).cast("string"))
+        df = tops.clock_errors(df, self.rules.workforce).withColumnRenamed("message", "clock_in_clock_out_errors")
+        return audits.end_of_shift_audit(df, self.pickups(), workforce=self.rules.workforce, review=self.rules.review)
+
+    def missing(self) -> DataFrame:
+        return dl.stops_without_hours(self.summary, self.flagged, self.people, self.rules.workforce)
+
+    def errors(self) -> DataFrame:
+        return audits.error_report(self.audited(), self.missing())
+
 
 def timecard_flags(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
     """Line, week and day numbers plus in-period, visible, in-scope and per-stop flags per timecard line."""
@@ -270,3 +291,79 @@ def calculated_driver_report(spark: SparkSession, data_dir: str, period_end=None
         *[F.col("first_pods")[i].alias(f"first_pod_{i + 1}") for i in range(dl.LADDER)],
         *[F.col("last_pods")[i].alias(f"last_pod_{i + 1}") for i in range(dl.LADDER)],
     )
+
+
+def end_of_shift_audit(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
+    """Idle time after the last activity and a proposed clock-out for route drivers."""
+    return DriverReport(spark, data_dir, period_end).audited().select(
+        *LINE_ID, "department_no", "stop_count", "last_pod_1", "max_subfunction_timestamp", "pickup_datetime",
+        "end_of_shift_difference", "new_clock_out_time", "end_of_shift_protocol",
+    )
+
+
+def driver_error_report(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
+    """Lines and stop-without-hours days with any audit error, in the 21 review columns."""
+    return DriverReport(spark, data_dir, period_end).errors()
+
+
+def review_group_routing(spark: SparkSession, data_dir: str, period_end=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each error row's review group by its hub (NULL where no group reviews the hub)."""
+    errors = DriverReport(spark, data_dir, period_end, rules=rules).errors()
+    return errors.select("name", "hub", "date", "clock_in", audits.review_group_column(rules.review).alias("review_group"))
+
+
+def review_export(spark: SparkSession, data_dir: str, period_end=None, approvals: DataFrame | None = None,
+                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Review rows of the errors not already approved, as text, with their review group."""
+    errors = DriverReport(spark, data_dir, period_end, rules=rules).errors()
+    if approvals is not None:
+        errors = audits.suppress_approved(errors, approvals)
+    return audits.review_export(errors, rules.review)
+
+
+BREAK_COLUMNS = ("final_name", "date", "first_pod_before_break", "first_pod_after_break", "break_diff", "lunch_pod_count")
+
+
+def refresh_driver_tables(spark: SparkSession, data_dir: str, out_root: str, period_end=None, reviewed: DataFrame | None = None,
+                          approvals_path: str | None = None, as_of=None, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Write the break table, driver report, error report, approvals and review export under ``out_root``.
+
+    ``reviewed`` holds review rows returned by reviewers; approved ones are
+    appended to the approvals history at ``approvals_path`` (default: under
+    ``out_root``), never rewritten; the latest approval of each shift
+    suppresses a repeated error. The
+    driver report is written first and the error outputs read it back, so
+    their lineage starts at a stored table.
+    """
+    root = out_root.rstrip("/")
+    r = DriverReport(spark, data_dir, period_end, rules=rules)
+    r.gaps().select(*BREAK_COLUMNS).write.mode("overwrite").parquet(f"{root}/break_pods")
+    report_path = f"{root}/calculated_driver_data"
+    r.audited().drop("detail_times").write.mode("overwrite").parquet(report_path)
+    audited = spark.read.parquet(report_path)
+    errors = audits.error_report(audited, r.missing())
+    approvals_path = approvals_path or f"{root}/error_approvals"
+    stamp = F.current_timestamp() if as_of is None else F.lit(str(as_of)).cast("timestamp")
+    if reviewed is not None:
+        audits.stamped_approvals(reviewed, stamp).write.mode("append").parquet(approvals_path)
+    history = audits.latest_approvals(spark.read.parquet(approvals_path)) if store.path_exists(spark, approvals_path) else None
+    current = errors if history is None else audits.suppress_approved(errors, history)
+    current.write.mode("overwrite").parquet(f"{root}/current_driver_errors")
+    audits.review_export(spark.read.parquet(f"{root}/current_driver_errors"), rules.review).write.mode("overwrite").parquet(
+        f"{root}/review_export"
+    )
+    names = ("break_pods", "calculated_driver_data", "current_driver_errors", "review_export")
+    counts = {n: spark.read.parquet(f"{root}/{n}").count() for n in names}
+    if history is not None:
+        counts["error_approvals"] = spark.read.parquet(approvals_path).count()
+    return counts
+
+
+def driver_data_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None, period_end=None,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Run the driver refresh into ``out_root`` (a new folder when None) and return the table row counts."""
+    root = out_root or scratch_path(spark, "driver-refresh")
+    counts = refresh_driver_tables(spark, data_dir, root, period_end, rules=rules)
+    return spark.createDataFrame(
+        [(name, int(n), f"{root}/{name}") for name, n in counts.items()], "table string, rows long, path string"
+    )

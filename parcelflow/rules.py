@@ -170,6 +170,25 @@ class PayRules:
     first_earnings_code: int = 101
 
 
+@dataclass(frozen=True)
+class ReviewRules:
+    """Audit thresholds and how error rows are routed to review groups."""
+
+    # Hub codes reviewed by each group.
+    review_groups: tuple[tuple[str, tuple[str, ...]], ...] = (
+        ("North", ("KDR", "LNW", "SNT")),
+        ("South", ("CDR", "HRB", "RDG", "TEM")),
+    )
+    # Hub code of terminated or terminal staff that never get an end-of-shift audit.
+    terminal_hub: str = "TERM"
+    # End-of-shift audit: idle time allowed after the last activity, the minimum change worth
+    # reporting and the change above which it must be fixed, in hours.
+    idle_allowance_hours: float = 1 / 12
+    min_change_hours: float = 0.1
+    must_fix_hours: float = 1.0
+    min_stops: int = 10
+
+
 @dataclass(frozen=True)
 class Rules:
     """All rule groups; ``Rules()`` gives the demo configuration."""
@@ -183,6 +202,7 @@ class Rules:
     workforce: WorkforceRules = field(default_factory=WorkforceRules)
     transit: TransitRules = field(default_factory=TransitRules)
     pay: PayRules = field(default_factory=PayRules)
+    review: ReviewRules = field(default_factory=ReviewRules)
 
 
 DEFAULT_RULES = Rules()
