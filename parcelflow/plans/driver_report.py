@@ -8,7 +8,9 @@ returns the whole line table.
 
 The pay period is ``PERIOD_DAYS`` days ending ``period_end`` (default: the
 newest timecard date). Scans are read from the day before the period, so
-the bound reaches the Parquet scan as a pushed filter.
+the bound reaches the Parquet scan as a pushed filter. Building a report
+runs one job: the period's attributed scans are checkpointed, and every
+stage reads them from there.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from parcelflow.operators import timecards as tops
 from parcelflow.plans import payroll
 from parcelflow.plans.defaults import period_end_or_default
 from parcelflow.rules import DEFAULT_RULES, Rules
-from parcelflow.session import scratch_path
+from parcelflow.session import checkpoint_root, scratch_path
 from parcelflow.sources import store
 from parcelflow.sources.tables import Tables
 
@@ -50,9 +52,14 @@ class DriverReport:
         hours = tops.distinct_lines(t.driver_hours.where(in_period))
         lines = tops.resolve_employees(tops.with_final_name(hours, aliases), t.employee_directory, self.end, rules.workforce)
         self.flagged = dl.timecard_flags(lines, self.start, self.end, rules.workforce, rules.pay)
-        self.attributed = payroll.attributed_payroll_rows(
+        attributed = payroll.attributed_payroll_rows(
             spark, data_dir, self.end, rules=rules, since=F.date_sub(self.start, 1)
         ).where((F.col("delivery_date") >= self.start) & (F.col("delivery_date") <= self.end))
+        # The enriched, attributed scans feed six branches (summary, detail, gaps, pickups,
+        # people, ladders). A reliable checkpoint in the shared checkpoint folder computes them
+        # once, survives lost executors, and keeps every later plan small.
+        checkpoint_root(spark)
+        self.attributed = attributed.checkpoint()
         self.summary = pops.daily_delivery_summary(pops.summary_rows(self.attributed, rules.accounts, rules.services))
         self.detail = pops.detail_extract_columns(payroll.rated_detail(self.attributed, rules))
         self.people = tops.resolve_employees(
