@@ -724,3 +724,156 @@ def stops_without_hours(summary: DataFrame, lines: DataFrame, people: DataFrame,
         F.concat(F.col("sdd_stops").cast("long").cast("string"), F.lit(" stops but no hours")).alias("pod_errors"),
         F.col("date").cast("timestamp_ntz").alias("clock_in"),
     )
+
+
+def _weekday() -> Column:
+    return F.dayofweek("date").between(2, 6)
+
+
+def weekday_statistics(lines: DataFrame) -> DataFrame:
+    """Driving days and each driver's weekday mean and deviation of stops and productivity.
+
+    ``driving_days`` is ``R(1/m)`` on lines with stops (or split full-rate
+    stops) above 1. Over a driver's Monday-Friday lines of the period the
+    mean stops are rounded to whole stops and deviations are
+    ``R(sqrt(sum of squares / driving days))``; squares are taken per line,
+    a split day's stops scaled back by ``m``. ``delivery_days_per_week``
+    counts the driver's dates in the pay week.
+    """
+    m = F.col("day_lines")
+    drives = (F.col("stop_count") > 1) | (F.col("full_stop_rate") > 1)
+    df = lines.withColumn(
+        "driving_days", F.when(drives, round_half_up(F.try_divide(F.lit(1.0), m.cast("double")), 2)).otherwise(F.lit(0.0))
+    )
+    wd = _weekday()
+    driver = Window.partitionBy("final_name")
+
+    def wsum(c: Column) -> Column:
+        return F.sum(F.when(wd, c)).over(driver)
+
+    days = wsum(F.col("driving_days"))
+    df = df.withColumn("avg_stops_weekday", round_half_up(safe_ratio(wsum(F.col("combined_stops")), days), 0))
+    sq_stops = F.pow(F.col("combined_stops") * m - F.col("avg_stops_weekday"), 2)
+    df = df.withColumn("squared_difference_stops", F.when(wd, sq_stops).otherwise(F.lit(0.0)))
+    df = df.withColumn("stops_standard_deviation", round_half_up(F.sqrt(safe_ratio(wsum(F.col("squared_difference_stops")), days)), 2))
+    df = df.withColumn(
+        "avg_productivity_weekday", round_half_up(safe_ratio(wsum(F.col("combined_stops")), wsum(F.col("total_delivery_time"))), 2)
+    )
+    sph = F.when(F.col("pay_type") == "PS", F.col("final_stops_per_hour")).otherwise(F.col("stops_per_hour_est_productivity"))
+    df = df.withColumn("squared_difference", F.when(wd, F.pow(sph - F.col("avg_productivity_weekday"), 2)).otherwise(F.lit(0.0)))
+    df = df.withColumn(
+        "productivity_standard_deviation", round_half_up(F.sqrt(safe_ratio(wsum(F.col("squared_difference")), days)), 2)
+    )
+    df = df.withColumn("include_in_production_summary", (F.col("combined_stops") > 0) & F.col("in_period"))
+    week = Window.partitionBy("final_name", "week_ending")
+    return df.withColumn("delivery_days_per_week", F.size(F.collect_set("date").over(week)))
+
+
+def sort_labor(lines: DataFrame) -> DataFrame:
+    """Morning, route, evening and weekend sort hours and costs, and driving-only time around delivery.
+
+    Needs the hour allocation, pay and :func:`weekday_statistics` columns.
+    Sort hours are costed at the hourly rate; weekend sort costs the day's
+    gross pay.
+    """
+    m, fp, lp = F.col("day_lines"), F.col("first_pod_to_use"), F.col("last_pod_to_use")
+    sort_t, paid, n = _num("sorting_time"), F.col("paid_hours"), F.col("pay_rate_1")
+    morning = (
+        F.when((m > 1) & (F.col("clock_out") < fp), paid)
+        .when((m > 1) & (sort_t > 0) & (F.col("sorting_end") < fp), sort_t)
+        .otherwise(F.lit(0.0))
+    )
+    df = lines.withColumn("morning_warehouse_sort", _cents(morning))
+    before_only = (
+        F.when((m == 1) & (F.col("total_delivery_time") > 0.5), F.col("before_delivery"))
+        .when(F.col("final_stop_count") > 1, F.col("before_delivery") - F.col("morning_warehouse_sort"))
+        .otherwise(F.lit(0.0))
+    )
+    df = df.withColumn("time_before_delivery_driving_only", before_only)
+    df = df.withColumn(
+        "time_after_delivery_driving_only", F.when(F.col("total_delivery_time") > 0.5, F.col("after_delivery")).otherwise(F.lit(0.0))
+    )
+    no_route = (F.col("morning_warehouse_sort") > 0) | fp.isNull() | (_num("total_hours") == 0) | (F.col("clock_in") > fp)
+    df = df.withColumn("route_sort", F.when(no_route, F.lit(0.0)).otherwise(_cents(hours_between(F.col("clock_in"), fp) * 0.5)))
+    early = (m == 1) & (F.date_format("clock_in", "HH:mm") <= F.lit("04:30"))
+    df = df.withColumn("additional_morning_warehouse_sort", F.when(early, F.col("route_sort") * 0.5).otherwise(F.lit(0.0)))
+    df = df.withColumn(
+        "final_additional_morning_warehouse_sort_hours", F.col("morning_warehouse_sort") + F.col("additional_morning_warehouse_sort")
+    )
+    df = df.withColumn("final_route_sort_hours", F.col("route_sort") - F.col("additional_morning_warehouse_sort"))
+    evening = fp.isNotNull() & (sort_t > 0) & (
+        F.date_format(floor_minute(F.col("sorting_start")), "HH:mm") >= F.date_format(floor_minute(lp), "HH:mm")
+    )
+    df = df.withColumn("final_evening_sort_hours", F.when(evening, _cents(sort_t)).otherwise(F.lit(0.0)))
+    weekend = fp.isNull() & F.dayofweek("clock_in").isin(1, 7)
+    df = df.withColumn("final_weekend_sort_hours", F.when(weekend, paid).otherwise(F.lit(0.0)))
+    df = df.withColumn("morning_warehouse_sort_cost", F.col("final_additional_morning_warehouse_sort_hours") * n)
+    df = df.withColumn("route_sort_cost", F.col("final_route_sort_hours") * n)
+    df = df.withColumn("evening_sort_cost", F.col("final_evening_sort_hours") * n)
+    wk = F.col("final_weekend_sort_hours") > 0
+    return df.withColumn(
+        "weekend_sort_cost",
+        F.when((F.col("pay_type") == "PS") & wk, F.col("gross_earnings")).when(wk, F.col("daily_amount")).otherwise(F.lit(0.0)),
+    )
+
+
+def route_kpis(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
+    """Region, stops and parcels per day, stops per hour, cost per stop and a late-last-scan flag per line.
+
+    Needs :func:`sort_labor` columns. ``cost_per_stop_wo_other_jobs``
+    leaves out the day's morning and evening sort costs and the per-stop
+    pay of lines starting after the last scan.
+    """
+    regions = F.create_map(*[x for k, v in pay.hub_regions for x in (F.lit(k), F.lit(v))])
+    df = lines.withColumn("region", F.try_element_at(regions, F.substring("driver_code", 1, 3)))
+    w = _day()
+    df = (
+        df.withColumn("spd", F.sum("combined_stops").over(w))
+        .withColumn("ppd", F.sum("package_count").over(w))
+        .withColumn("daily_delivery_time", F.sum("delivery_time").over(w))
+        .withColumn("daily_gross_earnings", F.sum("gross_earnings").over(w))
+        .withColumn("daily_gross_earnings_prod", F.sum("gross_earnings_prod").over(w))
+    )
+    df = df.withColumn("sph", round_half_up(safe_ratio(F.col("spd"), F.col("daily_delivery_time")), 2))
+    stops = F.col("combined_stops") * F.col("day_lines")
+    gross = F.col("daily_gross_earnings") + F.col("daily_gross_earnings_prod")
+    df = df.withColumn("cost_per_stop", safe_ratio(gross, stops))
+    lp = F.col("last_pod_to_use")
+    late = (
+        F.when(lp.isNotNull() & (lp > F.col("clock_out")), F.lit(0))
+        .when(lp.isNotNull() & F.col("second_to_last_pod").isNotNull()
+              & (hours_between(F.col("second_to_last_pod"), lp) >= 0.7), F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    df = df.withColumn("pod_difference_to_show", late)
+    df = df.withColumn("jobs_after_delivery", lp.isNotNull() & (F.col("clock_in") > lp))
+    df = df.withColumn(
+        "daily_gross_earnings_w_jobs_after_delivery",
+        F.coalesce(F.sum(F.when(F.col("jobs_after_delivery"), F.col("gross_earnings"))).over(w), F.lit(0.0)),
+    )
+    other = (
+        F.sum("morning_warehouse_sort_cost").over(w) + F.sum("evening_sort_cost").over(w)
+        + F.col("daily_gross_earnings_w_jobs_after_delivery")
+    )
+    return df.withColumn("cost_per_stop_wo_other_jobs", safe_ratio(gross - other, stops))
+
+
+def post_lunch_pods(scans: DataFrame, lines: DataFrame, k: int = 5) -> DataFrame:
+    """First ``k`` scan times after the punched lunch start, per driver-day with scans.
+
+    Scans are counted after each distinct punched lunch start of the day;
+    short lists repeat their last time, days without a later scan give NULLs.
+    Only the first ``k`` scans of each day are ranked into the result.
+    """
+    starts = lines.where(F.col("lunch_start").isNotNull()).select(*DAY, "lunch_start").distinct()
+    after = scans.select(*DAY, "delivery_time").join(starts, list(DAY)).where(F.col("delivery_time") > F.col("lunch_start"))
+    w = Window.partitionBy(*DAY).orderBy("delivery_time", "lunch_start")
+    top = (
+        after.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= k)
+        .groupBy(*DAY)
+        .agg(F.array_sort(F.collect_list("delivery_time")).alias("_pods"))
+    )
+    padded = pad_array(F.col("_pods"), k, True)
+    days = scans.select(*DAY).distinct()
+    return days.join(top, list(DAY), "left").select(*DAY, *[padded[i].alias(f"first_lunch_pod_{i + 1}") for i in range(k)])

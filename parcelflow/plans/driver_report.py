@@ -104,8 +104,12 @@ class DriverReport:
         df = dl.productivity_earnings(dl.productivity_rate(df, self.rules.workforce, self.rules.pay))
         return dl.overtime_costs(df)
 
+    def kpis(self) -> DataFrame:
+        df = dl.sort_labor(dl.weekday_statistics(self.paid()))
+        return dl.route_kpis(df, self.rules.pay)
+
     def report(self) -> DataFrame:
-        return dl.lunch_errors(dl.off_clock_pods(self.paid(), self.rules.workforce))
+        return dl.lunch_errors(dl.off_clock_pods(self.kpis(), self.rules.workforce))
 
     def pickups(self) -> DataFrame:
         rows = pops.pickup_extract(self.attributed, self.rules.accounts)
@@ -270,6 +274,39 @@ def overtime_cost_split(spark: SparkSession, data_dir: str, period_end=None) ->
     )
 
 
+def post_lunch_pods(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
+    """First five scan times after each driver-day's punched lunch start."""
+    r = DriverReport(spark, data_dir, period_end)
+    return dl.post_lunch_pods(r.scans(), r.flagged)
+
+
+def weekday_driver_statistics(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
+    """Driving days, weekday mean and deviation of stops and productivity per driver over the period."""
+    df = dl.weekday_statistics(DriverReport(spark, data_dir, period_end).paid())
+    return df.select(
+        *LINE_ID, "pay_type", "driving_days", "avg_stops_weekday", "stops_standard_deviation", "avg_productivity_weekday",
+        "productivity_standard_deviation", "include_in_production_summary", "delivery_days_per_week",
+    )
+
+
+def sort_labor_hours(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
+    """Morning, route, evening and weekend sort hours and costs; driving-only time before and after delivery."""
+    return DriverReport(spark, data_dir, period_end).kpis().select(
+        *LINE_ID, "pay_type", "morning_warehouse_sort", "route_sort", "additional_morning_warehouse_sort",
+        "final_additional_morning_warehouse_sort_hours", "final_route_sort_hours", "final_evening_sort_hours",
+        "final_weekend_sort_hours", "morning_warehouse_sort_cost", "route_sort_cost", "evening_sort_cost",
+        "weekend_sort_cost", "time_before_delivery_driving_only", "time_after_delivery_driving_only",
+    )
+
+
+def route_kpis(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
+    """Hub region, stops and parcels per day, stops per hour, cost per stop and a late-last-scan flag per line."""
+    return DriverReport(spark, data_dir, period_end).kpis().select(
+        *LINE_ID, "driver_code", "region", "spd", "ppd", "sph", "cost_per_stop", "cost_per_stop_wo_other_jobs",
+        "pod_difference_to_show",
+    )
+
+
 def off_clock_pods(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
     """Scans before the first clock-in or after the last clock-out per line, with an error message."""
     df = dl.off_clock_pods(DriverReport(spark, data_dir, period_end).windowed())
