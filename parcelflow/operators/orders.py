@@ -240,3 +240,62 @@ def business_day_due_dates(starts: DataFrame, holidays, horizon_days: int = 17)
     return starts.withColumn(
         "due_date", add_business_days(F.col("start_date"), F.col("n"), holidays, horizon_days)
     )
+
+
+REPORT_JOB_COLUMNS = ("name", "address_one", "address_two", "city", "state", "zip")
+JOB_COLUMNS_WITH_PHONE = (*REPORT_JOB_COLUMNS, "phone")
+
+
+def order_report(orders: DataFrame, accounts: DataFrame, jobs: DataFrame, pieces: DataFrame, fees: DataFrame,
+                 events: DataFrame, zip_codes: DataFrame, territories: DataFrame, account_rules: AccountRules = AccountRules(),
+                 zones: ZoneRules = ZoneRules()) -> DataFrame:
+    """Fifty-column order report: one row per order, pickup job, delivery job and piece; nothing is filtered.
+
+    Dates and milestone times are wall clock of the delivery job's area.
+    Every side is keyed on ``order_id`` and reduced per order before the
+    join (milestones, fees, classes) or bounded per order (jobs, pieces), so
+    the fan-out of an order is the product of its few jobs and pieces.
+    """
+    o = orders.select(
+        F.col("id").alias("order_id"), "customer_id", "order_number", "reference_one", "reference_two", "service_name",
+        "notes", "order_date", "due_date", "pod_name",
+    )
+    acct = accounts.select(F.col("id").alias("customer_id"), F.col("account_number").alias("customer_code"), "customer_name")
+    pickup = jobs.where(F.col("job_type") == "P").select("order_id", *[F.col(c).alias(f"pickup_{c}") for c in REPORT_JOB_COLUMNS])
+    delivery = resolve_territory(jobs.where(F.col("job_type") == "D"), zip_codes, territories).select(
+        "order_id", "driver_id", "driver_name", *[F.col(c).alias(f"delivery_{c}") for c in JOB_COLUMNS_WITH_PHONE],
+        F.col("terminal_name").alias("terminal"), F.col("zone_name").alias("zone"),
+    )
+    piece = pieces.select("order_id", "weight")
+    milestones = order_milestones(events)
+    money = latest_fees(fees, (("Service", "service_amount"), ("AmountCharged", "revenue"), ("Fuel", "fuel_fee")))
+    classes = classify_packages(orders, accounts, fees, account_rules)
+    df = (
+        o.join(acct, "customer_id", "left")
+        .join(pickup, "order_id", "left")
+        .join(delivery, "order_id", "left")
+        .join(piece, "order_id", "left")
+        .join(milestones, "order_id", "left")
+        .join(money, "order_id", "left")
+        .join(classes, "order_id", "left")
+    )
+    zone = local_zone(F.col("delivery_zip"), F.col("delivery_state"), zones.mountain_zips)
+
+    def local(c: str) -> Column:
+        return to_local_time(F.col(c), zone)
+
+    milestone_cols = []
+    for src, out in (
+        ("sort_scan", "sortscan"), ("hub_arrival", "hub_arrival"), ("out_for_delivery", "out_for_delivery"),
+        ("attempted", "attempted"), ("delayed", "delayed"), ("delivered", "delivered"), ("deleted", "deleted"),
+        ("returned", "rts"),
+    ):
+        milestone_cols += [local(f"{src}_time").alias(f"{out}_time"), F.col(f"{src}_note").alias(f"{out}_note")]
+    return df.select(
+        "customer_code", "customer_name", *[f"pickup_{c}" for c in REPORT_JOB_COLUMNS], "driver_id", "driver_name",
+        "order_number", "reference_one", "reference_two", *[f"delivery_{c}" for c in JOB_COLUMNS_WITH_PHONE], "weight",
+        F.col("service_name").alias("service_type"), "terminal", "zone", "notes",
+        F.to_date(local("due_date")).alias("due_date"), F.to_date(local("order_date")).alias("order_date"),
+        *milestone_cols, "pod_name", "service_amount", "revenue", "fuel_fee", "package_operational", "package_financial",
+        order_status_column().alias("status"),
+    )

@@ -92,3 +92,12 @@ def order_milestone_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_order.groupBy("terminal_name", "day").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours")
     )
+
+
+def order_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fifty-column order report over every order, job pair and piece."""
+    t = Tables(spark, data_dir)
+    return ops.order_report(
+        t.parcel_orders, t.shipper_accounts, t.order_jobs, t.order_pieces, t.order_fees, t.order_events, t.zip_codes,
+        t.territories, rules.accounts, rules.zones,
+    )
