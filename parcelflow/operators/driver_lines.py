@@ -82,15 +82,15 @@ def with_day_totals(lines: DataFrame) -> DataFrame:
     ``day_lines`` (``m``) counts the day's lines that have a clock-in.
     """
     w = _day()
-    return (
-        lines.withColumn("first_clock_in", F.min("clock_in").over(w))
-        .withColumn("last_clock_out", F.max("clock_out").over(w))
-        .withColumn("day_total_hours", _exact_sum(F.col("total_hours"), w))
-        .withColumn("day_max_total_hours", F.max("total_hours").over(w))
-        .withColumn("day_paid", _exact_sum(_paid(), w))
-        .withColumn("lunch_punch_count", F.count("lunch_start").over(w))
-        .withColumn("day_lines", F.count("clock_in").over(w))
-    )
+    return lines.withColumns({
+        "first_clock_in": F.min("clock_in").over(w),
+        "last_clock_out": F.max("clock_out").over(w),
+        "day_total_hours": _exact_sum(F.col("total_hours"), w),
+        "day_max_total_hours": F.max("total_hours").over(w),
+        "day_paid": _exact_sum(_paid(), w),
+        "lunch_punch_count": F.count("lunch_start").over(w),
+        "day_lines": F.count("clock_in").over(w),
+    })
 
 
 def timecard_flags(lines: DataFrame, period_start: Column, period_end: Column,
@@ -106,20 +106,20 @@ def timecard_flags(lines: DataFrame, period_start: Column, period_end: Column,
     flt = F.when(F.col("lunch_time") > 0, F.col("lunch_time")).otherwise(
         F.col("total_hours") - (F.col("reg_hours") + F.col("ot_hours") + F.col("dt_hours"))
     )
-    return (
-        df.withColumn("paid_hours", _paid())
-        .withColumn("final_lunch_time", round_half_up(flt, 2))
-        .withColumn("line", F.row_number().over(_day_lines()))
-        .withColumn("week_ending", week_ending(F.col("date")))
-        .withColumn("day_of_week", F.dayofweek("clock_in"))
-        .withColumn("in_period", F.coalesce((F.col("date") >= period_start) & (F.col("date") <= period_end), F.lit(False)))
-        .withColumn("visible", F.coalesce(F.col("total_hours") > 0, F.lit(False)) | F.col("lunch_start").isNotNull())
-        .withColumn("in_scope", F.coalesce(F.col("department_no").isin(sorted(workforce.in_scope_departments)), F.lit(False)))
-        .withColumn(
-            "per_stop_driver",
-            F.coalesce(F.col("hub").isin(sorted(pay.per_stop_hubs)) & (F.col("department_no") == workforce.route_driver_department), F.lit(False)),
-        )
-    )
+    return df.withColumns({
+        "paid_hours": _paid(),
+        "final_lunch_time": round_half_up(flt, 2),
+        "line": F.row_number().over(_day_lines()),
+        "week_ending": week_ending(F.col("date")),
+        "day_of_week": F.dayofweek("clock_in"),
+        "in_period": F.coalesce((F.col("date") >= period_start) & (F.col("date") <= period_end), F.lit(False)),
+        "visible": F.coalesce(F.col("total_hours") > 0, F.lit(False)) | F.col("lunch_start").isNotNull(),
+        "in_scope": F.coalesce(F.col("department_no").isin(sorted(workforce.in_scope_departments)), F.lit(False)),
+        "per_stop_driver": F.coalesce(
+            F.col("hub").isin(sorted(pay.per_stop_hubs)) & (F.col("department_no") == workforce.route_driver_department),
+            F.lit(False),
+        ),
+    })
 
 
 def impute_lunch(lines: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -279,23 +279,25 @@ def prorate_lines(lines: DataFrame) -> DataFrame:
         v = F.coalesce(F.try_divide(round_half_up(F.col(c), 2), m.cast("double")), F.lit(0.0))
         return round_half_up(v, 2) if again else v
 
-    df = lines
-    for out, src, again in (
-        ("stop_count", "sdd_stops", True),
-        ("final_stop_count", "day_final_stop_count", False),
-        ("stop_count_old_model", "day_stop_count_old_model", False),
-        ("premium_stops", "day_premium_stops", False),
-        ("discounted_stops", "day_discounted_stops", False),
-        ("amount_charged", "day_amount_charged", True),
-        ("package_count", "day_package_count", True),
-        ("sdd_packages_line", "sdd_packages", True),
-        ("sdd_amount_charged_line", "sdd_amount_charged", True),
-        ("sdd_signature_time_deduction_line", "sdd_signature_time_deduction", True),
-        ("sdd_signature_time_deductions_taken_line", "sdd_signature_time_deductions_taken", True),
-    ):
-        df = df.withColumn(out, split(src, again))
+    splits = {
+        out: split(src, again)
+        for out, src, again in (
+            ("stop_count", "sdd_stops", True),
+            ("final_stop_count", "day_final_stop_count", False),
+            ("stop_count_old_model", "day_stop_count_old_model", False),
+            ("premium_stops", "day_premium_stops", False),
+            ("discounted_stops", "day_discounted_stops", False),
+            ("amount_charged", "day_amount_charged", True),
+            ("package_count", "day_package_count", True),
+            ("sdd_packages_line", "sdd_packages", True),
+            ("sdd_amount_charged_line", "sdd_amount_charged", True),
+            ("sdd_signature_time_deduction_line", "sdd_signature_time_deduction", True),
+            ("sdd_signature_time_deductions_taken_line", "sdd_signature_time_deductions_taken", True),
+        )
+    }
     full = F.when(F.col("day_full_stop_rate") > 1, F.try_divide(F.col("day_full_stop_rate"), m.cast("double")))
-    df = df.withColumn("full_stop_rate", F.coalesce(full, F.lit(0.0)))
+    splits["full_stop_rate"] = F.coalesce(full, F.lit(0.0))
+    df = lines.withColumns(splits)
     return df.withColumn(
         "combined_stops", F.when(F.col("pay_type") == "PS", F.col("final_stop_count")).otherwise(F.col("stop_count"))
     )
@@ -827,13 +829,13 @@ def route_kpis(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
     regions = F.create_map(*[x for k, v in pay.hub_regions for x in (F.lit(k), F.lit(v))])
     df = lines.withColumn("region", F.try_element_at(regions, F.substring("driver_code", 1, 3)))
     w = _day()
-    df = (
-        df.withColumn("spd", F.sum("combined_stops").over(w))
-        .withColumn("ppd", F.sum("package_count").over(w))
-        .withColumn("daily_delivery_time", F.sum("delivery_time").over(w))
-        .withColumn("daily_gross_earnings", F.sum("gross_earnings").over(w))
-        .withColumn("daily_gross_earnings_prod", F.sum("gross_earnings_prod").over(w))
-    )
+    df = df.withColumns({
+        "spd": F.sum("combined_stops").over(w),
+        "ppd": F.sum("package_count").over(w),
+        "daily_delivery_time": F.sum("delivery_time").over(w),
+        "daily_gross_earnings": F.sum("gross_earnings").over(w),
+        "daily_gross_earnings_prod": F.sum("gross_earnings_prod").over(w),
+    })
     df = df.withColumn("sph", round_half_up(safe_ratio(F.col("spd"), F.col("daily_delivery_time")), 2))
     stops = F.col("combined_stops") * F.col("day_lines")
     gross = F.col("daily_gross_earnings") + F.col("daily_gross_earnings_prod")
