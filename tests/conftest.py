@@ -10,7 +10,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 from pathlib import Path
 
 import duckdb
@@ -30,10 +29,6 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="parcelflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="parcelflow-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     yield session
 
 
