@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelflow.llm.workspace import Workspace
 
 
-def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b: long); component is its smallest node.
 
     Each round gives a node the least label among its neighbours, then the
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     written, and the loop ends when no label changed.
     """
     both = work.save(
-        edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "component-edges"
+        edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), f"{name}-edges"
     )
-    labels = work.save(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), "labels-0")
+    labels = work.save(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), f"{name}-0")
     turn = 0
     while True:
         near = (
@@ -32,11 +32,11 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         turn += 1
         new = work.save(
             lower.join(of_label, "low", "left").select("node", F.least("low", "jump").alias("component"), (F.least("low", "jump") < F.col("component")).alias("changed")),
-            f"labels-{turn}",
+            f"{name}-{turn}",
         )
         more = new.where("changed").limit(1).count()
-        work.drop(f"labels-{turn - 1}")
+        work.drop(f"{name}-{turn - 1}")
         labels = new.select("node", "component")
         if not more:
-            work.drop("component-edges")
+            work.drop(f"{name}-edges")
             return labels

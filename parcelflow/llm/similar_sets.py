@@ -5,13 +5,14 @@ position into one block more than they can differ, and at least one block is
 equal. The index therefore lists sets by (size class, block, block content):
 sets that differ in a block skip each other there without being read.
 
-Within a list, sets are not compared pairwise. One of them, the pivot, is
-compared with every other, and each keeps its difference from the pivot. Two
-sets that both link to the pivot are in one group and need no comparison.
-The rest are answered from the differences alone: two sets can only link
-when their differences share shingles early enough in a common order, and
-the few that may are listed again under a new pivot. Lists shrink by their
-pivot each time, so the loop ends with no link lost.
+Short lists are compared as they are. A long one, which thousands of near
+copies can share, is not compared pairwise: one member, the pivot, is compared
+with every other, and members that are then in one group need no comparison
+with each other. Answers for the rest are derived from the list's centre, the
+shingles that more than half of it have. Two sets can only link when their
+differences from the centre share shingles early enough in a common order;
+those that do are listed again. Such a list holds at most half of the one it
+came from, so the loop ends soon, with no link lost.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from parcelflow.llm.workspace import Workspace
 from parcelflow.sources.tables import read_table
 
 _CLASS_GROWTH = 1.37
+_SHORT_LIST = 32
 
 
 class Similarity:
@@ -113,72 +115,99 @@ def _member_sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     return wanted.join(texts, same).select("set_id", "text").mapInArrow(run, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each (context, pivot, set_id); keep the first shingles of the difference.
+def _token_columns(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarray]]:
+    """The arrays of list columns ``names``, row by row."""
+    columns = [batch.column(n) for n in names]
+    flat = [np.asarray(c.flatten()).view(np.uint64) for c in columns]
+    cuts = [np.asarray(c.offsets) - c.offsets[0].as_py() for c in columns]
+    for i in range(batch.num_rows):
+        yield [f[c[i] : c[i + 1]] for f, c in zip(flat, cuts)]
 
-    The order of a difference puts the set's own shingles before those that
-    only the pivot has: the latter are shared by all that lack them.
+
+def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough."""
+
+    def run(batches):
+        for batch in batches:
+            linked = []
+            for x, y in _token_columns(batch, "x", "y"):
+                common = len(np.intersect1d(x, y, True)) if 100 * min(len(x), len(y)) >= similarity.percent * max(len(x), len(y)) else 0
+                linked.append(100 * common >= similarity.percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    x, y = (sets.select(F.col("set_id").alias(i), F.col("tokens").alias(t)) for i, t in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
+def _differences(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """How each member (context, set_id, component) differs from its context's centre.
+
+    The set's own shingles come before those that only the centre has; the
+    first ones are kept, as far as a possible link must share one of them.
     """
 
     def run(batches):
         for batch in batches:
             rows = []
-            mine, theirs = batch.column("mine"), batch.column("theirs")
-            flat = [np.asarray(x.flatten()).view(np.uint64) for x in (mine, theirs)]
-            cut = [np.asarray(x.offsets) - x.offsets[0].as_py() for x in (mine, theirs)]
-            for i in range(batch.num_rows):
-                x, p = (f[c[i] : c[i + 1]] for f, c in zip(flat, cut))
-                own, lost = np.setdiff1d(x, p, True), np.setdiff1d(p, x, True)
-                common = len(x) - len(own)
-                apart = np.concatenate([own, lost])
-                linked = 100 * common >= similarity.percent * (len(p) + len(own))
+            for x, centre in _token_columns(batch, "tokens", "centre"):
+                apart = np.concatenate([np.setdiff1d(x, centre, True), np.setdiff1d(centre, x, True)])
                 most = int(similarity.most_apart(len(x) + len(x) * 100 // similarity.percent))
-                rows.append((len(x), linked, len(apart), apart[: most + 1]))
-            size, linked, apart, first = zip(*rows) if rows else ((), (), (), ())
+                rows.append((len(x), len(apart), apart[: most + 1]))
+            size, apart, first = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(size, pa.int64()), pa.array(linked, pa.bool_()), pa.array(apart, pa.int64()), lists(list(first))],
-                ["context", "pivot", "set_id", "size", "linked", "apart", "first"],
+                [*batch.columns[:3], pa.array(size, pa.int64()), pa.array(apart, pa.int64()), lists(list(first))],
+                ["context", "set_id", "component", "size", "apart", "first"],
             )
 
-    mine = sets.select("set_id", F.col("tokens").alias("mine"))
-    theirs = sets.select(F.col("set_id").alias("pivot"), F.col("tokens").alias("theirs"))
+    held = members.join(sets, "set_id")
+    sizes = members.groupBy("context").agg(F.count("*").alias("members"))
+    centres = (
+        held.select("context", F.explode("tokens").alias("token")).groupBy("context", "token").agg(F.count("*").alias("n"))
+        .join(sizes, "context").where("2 * n > members").groupBy("context").agg(F.collect_list("token").alias("centre"))
+    )
+    none = F.array().cast("array<long>")
     return (
-        pairs.join(mine, "set_id").join(theirs, "pivot").select("context", "pivot", "set_id", "mine", "theirs")
-        .mapInArrow(run, "context long, pivot long, set_id long, size long, linked boolean, apart long, first array<long>")
+        held.join(centres, "context", "left").select("context", "set_id", "component", "tokens", F.coalesce("centre", none).alias("centre"))
+        .mapInArrow(run, "context long, set_id long, component long, size long, apart long, first array<long>")
     )
 
 
-def _next_pairs(compared: DataFrame, similarity: Similarity, work: Workspace, turn: int) -> DataFrame:
-    """Sets that may link with each other though not both link with their pivot, under new pivots.
+def _may_link(differences: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lists (context, token, set_id, component) of members that may link with a member of another group.
 
     Rows of one list are first reduced to blocks of equal size, difference
-    and position; only blocks that can hold a link are joined back to rows.
+    and position; blocks that cannot hold a link are skipped whole.
     """
-    open_contexts = compared.groupBy("context").agg(F.min("linked").alias("all"), F.count("*").alias("n")).where("not all and n > 1")
-    rows = compared.join(open_contexts.select("context"), "context", "left_semi").select(
-        "context", "set_id", "size", "linked", "apart", F.posexplode("first").alias("at", "token")
-    )
-    rows = work.save(rows, f"differences-{turn}")
-    block = ["context", "token", "size", "linked", "apart", "at"]
-    counted = rows.groupBy(*block).agg(F.count("*").alias("n"))
-    one, two = counted.alias("one"), counted.alias("two")
+    block = ["context", "token", "size", "apart", "at"]
+    counted = differences.groupBy(*block).agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     can_differ = f"floor((one.size + two.size) * {100 - similarity.percent} / {100 + similarity.percent})"
     may_link = (
-        "one.context = two.context and one.token = two.token and not (one.linked and two.linked)"
+        "one.context = two.context and one.token = two.token"
+        " and least(one.low, two.low) < greatest(one.high, two.high)"
         f" and 100 * least(one.size, two.size) >= {similarity.percent} * greatest(one.size, two.size)"
         f" and 2 * (one.apart - one.at) >= one.apart + two.apart - {can_differ}"
         f" and 2 * (two.apart - two.at) >= one.apart + two.apart - {can_differ}"
-        " and (one.n > 1 or one.size <> two.size or one.linked <> two.linked or one.apart <> two.apart or one.at <> two.at)"
+        " and (one.n > 1 or one.size <> two.size or one.apart <> two.apart or one.at <> two.at)"
     )
-    kept = one.join(two, F.expr(may_link), "left_semi")
-    members = rows.join(kept, block, "left_semi").select("context", "token", "set_id", "linked")
-    pivots = members.groupBy("context", "token").agg(F.min(F.struct("linked", "set_id")).alias("pivot"))
-    return (
-        members.join(pivots, ["context", "token"])
-        .select(F.xxhash64("context", "pivot.set_id").alias("context"), F.col("pivot.set_id").alias("pivot"), "set_id")
-        .where("pivot <> set_id")
-        .distinct()
+    kept = counted.alias("one").join(counted.alias("two"), F.expr(may_link), "left_semi")
+    return differences.join(kept, block, "left_semi").select("context", "token", "set_id", "component")
+
+
+def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Members (context, pivot, set_id) of long lists, and the pairs (a, b) of short ones."""
+    key = ["context", "token"]
+    kept = (
+        rows.groupBy(*key)
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("pivot"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("content"))
+        .where("low < high")
+        .select(*key, (F.col("n") <= _SHORT_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "content").alias("same_members"))
     )
+    listed = work.save(rows.join(kept, key), f"lists-{turn}")
+    context = F.col("same_members") if turn else F.col("pivot")
+    long = listed.where("not short").select(context.alias("context"), "pivot", "set_id").distinct()
+    one, two = listed.where("short").alias("one"), listed.where("short").alias("two")
+    each = "one.context = two.context and one.token = two.token and one.set_id < two.set_id and one.component <> two.component"
+    return long, one.join(two, F.expr(each)).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
@@ -198,40 +227,42 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     work = Workspace(docs.sparkSession, "similar-documents")
     members = work.save(shingle_sets(docs, k), "members")
     postings = _postings(docs, k, similarity)
-    shared = postings.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
-    pairs = work.save(
-        postings.join(shared.select("key", "pivot"), "key").where("set_id <> pivot").select(F.col("pivot").alias("context"), "pivot", "set_id").distinct(), "pairs-0"
-    )
-    wanted = pairs.select("set_id").union(pairs.select("pivot")).distinct()
+    alone = F.col("set_id").alias("component")
+    long, short = _long_and_short(postings.select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", alone), work, 0)
+    long, short = work.save(long, "long-0"), work.save(short.distinct(), "short-0")
+    wanted = long.select("set_id").union(short.select("a")).union(short.select("b")).distinct()
     sources = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("source")).join(wanted, "set_id", "left_semi")
     sets = work.save(_member_sets(docs, sources.select("set_id", "source.doc_id", "source.text_hash"), k), "sets")
 
-    links, turn = [], 0
-    while pairs.limit(1).count():
-        compared = work.save(_compare(pairs, sets, similarity), f"compared-{turn}")
-        links.append(compared.where("linked").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
+    edges, turn = docs.sparkSession.createDataFrame([], "a long, b long"), 0
+    while True:
+        pairs = short.union(long.where("set_id <> pivot").select("pivot", "set_id")).distinct()
+        edges = work.save(edges.union(_links(pairs, sets, similarity)), f"links-{turn}")
+        labels = work.save(connected_components(edges, work, f"components-{turn}"), f"labels-{turn}").withColumnRenamed("node", "set_id")
+        grouped = long.select("context", "set_id").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        still_open = grouped.groupBy("context").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        grouped = work.save(grouped.join(still_open.select("context"), "context", "left_semi"), f"open-{turn}")
+        if not grouped.limit(1).count():
+            break
+        apart = _differences(grouped, sets, similarity).select("context", "set_id", "component", "size", "apart", F.posexplode("first").alias("at", "token"))
         turn += 1
-        pairs = work.save(_next_pairs(compared, similarity, work, turn), f"pairs-{turn}")
-        work.drop(f"differences-{turn}", f"pairs-{turn - 1}")
-    edges = docs.sparkSession.createDataFrame([], "a long, b long")
-    for found in links:
-        edges = edges.union(found)
-    edges = work.save(edges.distinct(), "links")
-    labels = connected_components(edges, work)
-    work.drop("sets", *(f"compared-{i}" for i in range(turn)))
+        long, short = _long_and_short(_may_link(work.save(apart, f"differences-{turn}"), similarity), work, turn)
+        long, short = work.save(long, f"long-{turn}"), work.save(short.distinct(), f"short-{turn}")
+        work.drop(f"differences-{turn}", f"lists-{turn}", f"links-{turn - 2}")
+    work.drop("sets", "lists-0")
 
     direct = edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("n_direct"))
     grouped = (
-        members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+        members.join(labels, "set_id", "left")
         .join(direct, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     smallest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = F.col("n_shingles") == 0
+    empty = F.col("n_shingles") == 0
     return grouped.join(smallest, "component", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_direct", F.lit(0).cast("long")).alias("n_direct"),
     )
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from parcelflow.llm import similar_sets
 from parcelflow.llm.similar_sets import similar_documents
 
 SCHEMA = "doc_id long, text string, set_id string, key int"
@@ -44,11 +45,12 @@ def family(rng, words, copies, edits):
         yield " ".join(text)
 
 
-@pytest.mark.parametrize("percent, k, seed", [(90, 3, 1), (80, 5, 2), (70, 1, 3)])
-def test_groups_equal_brute_force(spark, percent, k, seed):
+@pytest.mark.parametrize("percent, k, seed, short_list", [(90, 3, 1, 2), (80, 5, 2, 3), (70, 1, 3, 2), (90, 3, 4, 32)])
+def test_groups_equal_brute_force(spark, monkeypatch, percent, k, seed, short_list):
+    monkeypatch.setattr(similar_sets, "_SHORT_LIST", short_list)
     rng = random.Random(seed)
     words = [f"w{i}" for i in range(12 if k == 3 else 400)]
-    texts = [t for _ in range(12) for t in family(rng, words, rng.choice([1, 2, 12]), 4)]
+    texts = [t for _ in range(12) for t in family(rng, words, rng.choice([1, 2, 25]), 5)]
     texts += ["Same Words", "same\twords\n", "é É", "É É", "", None, " \n", "one", "ONE", "a b c", "a b c a b c"]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
