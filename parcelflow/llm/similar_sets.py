@@ -172,6 +172,21 @@ def _differences(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
 
 
+def _near_centre(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (a, b) that follow from the differences alone.
+
+    Two sets close enough to the centre link without sharing a difference.
+    The closest member of a context then links with both, which joins them.
+    """
+    slack = F.col("apart") * (100 + similarity.percent) - F.col("size") * (100 - similarity.percent)
+    members = members.select("context", "set_id", slack.alias("slack"))
+    closest = members.groupBy("context").agg(F.min(F.struct("slack", "set_id")).alias("closest"))
+    return (
+        members.join(closest, "context").where("slack + closest.slack <= 0 and set_id <> closest.set_id")
+        .select(F.col("closest.set_id").alias("a"), F.col("set_id").alias("b"))
+    )
+
+
 def _may_link(differences: DataFrame, similarity: Similarity) -> DataFrame:
     """Lists (context, token, set_id, component) of members that may link with a member of another group.
 
@@ -227,8 +242,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     work = Workspace(docs.sparkSession, "similar-documents")
     members = work.save(shingle_sets(docs, k), "members")
     postings = _postings(docs, k, similarity)
-    alone = F.col("set_id").alias("component")
-    long, short = _long_and_short(postings.select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", alone), work, 0)
+    shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    postings = work.save(postings.join(shared.select("key"), "key", "left_semi"), "postings")
+    listed = postings.select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", F.col("set_id").alias("component"))
+    long, short = _long_and_short(listed, work, 0)
     long, short = work.save(long, "long-0"), work.save(short.distinct(), "short-0")
     wanted = long.select("set_id").union(short.select("a")).union(short.select("b")).distinct()
     sources = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("source")).join(wanted, "set_id", "left_semi")
@@ -244,12 +261,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
         grouped = work.save(grouped.join(still_open.select("context"), "context", "left_semi"), f"open-{turn}")
         if not grouped.limit(1).count():
             break
-        apart = _differences(grouped, sets, similarity).select("context", "set_id", "component", "size", "apart", F.posexplode("first").alias("at", "token"))
         turn += 1
-        long, short = _long_and_short(_may_link(work.save(apart, f"differences-{turn}"), similarity), work, turn)
+        columns = ["context", "set_id", "component", "size", "apart"]
+        apart = work.save(_differences(grouped, sets, similarity).select(*columns, F.posexplode_outer("first").alias("at", "token")), f"differences-{turn}")
+        edges = edges.union(_near_centre(apart.where("at is null or at = 0"), similarity))
+        long, short = _long_and_short(_may_link(apart.where("at is not null"), similarity), work, turn)
         long, short = work.save(long, f"long-{turn}"), work.save(short.distinct(), f"short-{turn}")
-        work.drop(f"differences-{turn}", f"lists-{turn}", f"links-{turn - 2}")
-    work.drop("sets", "lists-0")
+        work.drop(f"lists-{turn}", f"links-{turn - 2}", f"differences-{turn - 1}")
+    work.drop("sets", "lists-0", "postings", f"differences-{turn}")
 
     direct = edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("n_direct"))
     grouped = (
