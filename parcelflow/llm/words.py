@@ -1,7 +1,7 @@
 """Vectorised word splitting and hashing over the UTF-8 bytes of Arrow string columns.
 
 A word is a run of bytes other than the six ASCII blanks (space and 0x09 to
-0x0D). Word hashes are differences of one running polynomial sum over the
+0x0D), unless the caller names others. Word hashes are differences of one running polynomial sum over the
 whole block, so no Python code runs per word.
 """
 
@@ -18,7 +18,9 @@ BLOCK_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-_IS_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# All of ASCII but letters and digits, so that words lose their punctuation.
+NOT_ALPHANUMERIC = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -59,11 +61,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Words and word hashes of every text; ``lower`` folds A-Z only."""
+def split_words(texts: pa.Array, lower: bool = True, blanks: np.ndarray = BLANKS) -> Words:
+    """Words and word hashes of every text; ``lower`` folds A-Z only, ``blanks`` marks the bytes between words."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_BLANK[data]
+    inside[1:-1] = ~blanks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
