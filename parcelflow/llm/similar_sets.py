@@ -232,7 +232,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     Returns doc_id, n_shingles (distinct runs of ``k`` words; a shorter text
     is one run), component_id (smallest doc_id of the group) and n_direct
     (links found with other texts while grouping; copies and links between
-    members of one group that needed no comparison are not counted).
+    members of one group that needed no comparison are not counted) and
+    text_hash (tells rows of one doc_id apart).
 
     A null, empty or blank text has no shingles and links with nothing.
     Repeated rows each come back; equal texts share a group. A null doc_id
@@ -283,9 +284,29 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
         "n_shingles",
         F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_direct", F.lit(0).cast("long")).alias("n_direct"),
+        "text_hash",
     )
 
 
+def one_of_each_group(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of ``similar_documents``: the one with the smallest doc_id.
+
+    Documents without words all stay. Rows equal in doc_id and text are one
+    document, and stay or go together.
+    """
+    groups = similar_documents(docs, percent, k).where("n_shingles > 0").select("doc_id", "component_id", "text_hash")
+    groups = Workspace(docs.sparkSession, "groups").save(groups, "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    same_group = F.col("component_id").eqNullSafe(F.col("first_component"))
+    others = (
+        groups.join(first.withColumnRenamed("component_id", "first_component"), same_group)
+        .where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
+        .select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"))
+    )
+    same = F.col("other_id").eqNullSafe(docs.doc_id.cast("long")) & (F.col("other_hash") == F.xxhash64(docs.text))
+    return docs.join(others, same, "left_anti")
+
+
 def near_identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ``documents`` whose sets of three-word shingles overlap by 90 % or more."""
     return similar_documents(read_table(spark, data_dir, "documents"), percent=90, k=3)

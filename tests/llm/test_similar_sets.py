@@ -8,7 +8,7 @@ import re
 import pytest
 
 from parcelflow.llm import similar_sets
-from parcelflow.llm.similar_sets import similar_documents
+from parcelflow.llm.similar_sets import one_of_each_group, similar_documents
 
 SCHEMA = "doc_id long, text string, set_id string, key int"
 
@@ -65,5 +65,14 @@ def test_odd_rows(spark):
     assert rows == [(0, 0, 0), (0, 2, 1), (1, 2, 1), (1, 2, 1), (7, 1, 7)]
 
 
+def test_one_of_each_group_stays(spark):
+    base = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(4, base), (9, base), (3, base + " more"), (5, None), (6, ""), (7, None), (8, "alone"), (None, "alone here"), (8, base)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, component_id int")
+    left = one_of_each_group(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "alone here"), (3, base + " more"), (5, ""), (6, ""), (7, ""), (8, "alone")]
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
