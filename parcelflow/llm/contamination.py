@@ -43,33 +43,51 @@ class ItemIndex:
         rarity = np.log1p((len(items) - found + 0.5) / (found + 0.5))
         weight = rarity[self.term] * count * (_K1 + 1) / (count + _K1 * (1 - _B + _B * sizes[self.item] / max(sizes.mean() if len(sizes) else 1, 1)))
         self.weight = weight / np.bincount(self.item, weight, minlength=len(items))[self.item]
-        self.first = np.searchsorted(self.term, np.arange(len(self.terms) + 1))
-        self.block_best = np.zeros((len(self.terms), len(items) // _ITEMS_PER_BLOCK + 1), np.float32)
-        np.maximum.at(self.block_best, (self.term, self.item // _ITEMS_PER_BLOCK), self.weight)
-        best = self.block_best.max(axis=1) if len(self.terms) else np.zeros(0)
-        # The most common words together stay below half of the threshold, so a passage needs the others.
-        order = np.argsort(best)
-        self.set_aside = 0.0
-        bound = np.cumsum(best[order])
-        common = order[bound <= threshold / 2]
-        self.set_aside = float(bound[len(common) - 1]) if len(common) else 0.0
-        self.best = best.copy()
-        self.best[common] = 0
+        # Common words are set aside as long as all of them together give no item half of the threshold.
+        order, held = np.argsort(-found, kind="stable"), np.zeros(len(items))
+        self.common, self.set_aside = np.zeros(len(self.terms), bool), 0.0
+        starts = np.searchsorted(self.term, np.arange(len(self.terms) + 1))
+        for t in order:
+            own = slice(starts[t], starts[t + 1])
+            held[self.item[own]] += self.weight[own]
+            if held.max() > threshold / 2:
+                break
+            self.common[t], self.set_aside = True, float(held.max())
+        self.by_item = np.argsort(self.item, kind="stable")
+        self.item_first = np.searchsorted(self.item[self.by_item], np.arange(len(items) + 1))
+        self.n_blocks = len(items) // _ITEMS_PER_BLOCK + 1
+        block = self.term * self.n_blocks + self.item // _ITEMS_PER_BLOCK
+        self.first = np.searchsorted(block, np.arange(len(self.terms) * self.n_blocks + 1))
+        self.best = np.zeros(len(self.terms) * self.n_blocks)
+        np.maximum.at(self.best, block, self.weight)
 
     @staticmethod
     def _words(texts: list[str]) -> list[np.ndarray]:
         words = split_words(pa.array(texts, pa.string()))
         return [words.hash[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
 
-    def retrieve(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
-        """Items that a passage of these distinct terms scores at the threshold or above."""
-        near = np.flatnonzero(self.block_best[terms].sum(axis=0) >= self.threshold - 1e-4)
-        if len(near):
-            at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-            at = at[np.isin(self.item[at] // _ITEMS_PER_BLOCK, near)]
-            scores = np.bincount(self.item[at], self.weight[at])
-            for item in np.flatnonzero(scores >= self.threshold):
-                yield int(item), float(scores[item])
+    def retrieve(self, passage: np.ndarray, term: np.ndarray, n_passages: int) -> Iterator[tuple[int, int]]:
+        """(passage, item) that may reach the threshold, from the distinct rarer terms of each passage.
+
+        Block by block of items: only passages whose best possible score
+        there suffices have the block's lists read and their items scored.
+        """
+        least = self.threshold - self.set_aside - 1e-6
+        for block in range(self.n_blocks):
+            cell = term * self.n_blocks + block
+            near = np.bincount(passage, self.best[cell], minlength=n_passages) >= least
+            use = near[passage]
+            if use.any():
+                start, size = self.first[cell[use]], self.first[cell[use] + 1] - self.first[cell[use]]
+                at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+                scored = np.repeat(passage[use], size) * _ITEMS_PER_BLOCK + self.item[at] % _ITEMS_PER_BLOCK
+                for found in np.flatnonzero(np.bincount(scored, self.weight[at]) >= least):
+                    yield int(found) // _ITEMS_PER_BLOCK, int(found) % _ITEMS_PER_BLOCK + block * _ITEMS_PER_BLOCK
+
+    def score(self, item: int, terms: np.ndarray) -> float:
+        """BM25 score of an item for the distinct terms of a passage, as a share of the item's own."""
+        mine = self.by_item[self.item_first[item] : self.item_first[item + 1]]
+        return float(self.weight[mine][np.isin(self.term[mine], terms)].sum())
 
     def overlap(self, part: int, item: int, passage: np.ndarray) -> float | None:
         """Share of the words of an item's question (0) or answer (1) that stand in the passage in runs."""
@@ -92,17 +110,25 @@ class ItemIndex:
             return
         term = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         known = self.terms[term] == words
-        sums = np.concatenate([[0.0], np.cumsum(np.where(known, self.best[term], 0.0))])
-        first = np.concatenate([np.arange(a, max(b - self.longest, a + 1), self.longest) for a, b in zip(text_of[:-1], text_of[1:]) if b > a])
-        text = np.searchsorted(text_of, first, "right") - 1
-        last = np.minimum(first + 2 * self.longest, text_of[text + 1])
-        for i in np.flatnonzero(sums[last] - sums[first] >= self.threshold - self.set_aside - 1e-6):
-            a, b = first[i], last[i]
-            for item, score in self.retrieve(np.unique(term[a:b][known[a:b]])):
-                yield int(text[i]), int(a - text_of[text[i]]), item, score, self.overlap(0, item, words[a:b]), self.overlap(1, item, words[a:b])
-
-
-def contaminated_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.7, items_at_once: int = 4096) -> DataFrame:
+        step, texts = self.longest, np.diff(text_of)
+        count = np.where(texts > 0, np.maximum(-(-(texts - step) // step), 1), 0)  # passages of each text
+        before = np.cumsum(count) - count
+        at = np.flatnonzero(known & ~self.common[term])
+        text = np.searchsorted(text_of, at, "right") - 1
+        part = (at - text_of[text]) // step
+        latest, earlier = part < count[text], part > 0
+        passage = np.concatenate([(before[text] + part)[latest], (before[text] + part - 1)[earlier]])
+        pairs = np.unique(passage * len(self.terms) + np.concatenate([term[at[latest]], term[at[earlier]]]))
+        for found, item in self.retrieve(*np.divmod(pairs, len(self.terms)), int(count.sum())):
+            i = int(np.searchsorted(before + count, found, "right"))
+            a = int(text_of[i] + (found - before[i]) * step)
+            b = int(min(a + 2 * step, text_of[i + 1]))
+            score = self.score(item, term[a:b][known[a:b]])
+            if score >= self.threshold:
+                yield i, a - int(text_of[i]), item, score, self.overlap(0, item, words[a:b]), self.overlap(1, item, words[a:b])
+
+
+def contaminated_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.7, items_at_once: int = 1024) -> DataFrame:
     """Places in ``docs`` (doc_id, text) that hold an item of ``items`` (item_id, question, answer).
 
     Returns doc_id, item_id, first_word (where the best passage starts),

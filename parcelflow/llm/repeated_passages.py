@@ -162,9 +162,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    positions = _positions(docs, min_words)
+    positions = work.save(_positions(docs, min_words), "anchors")
     shared = positions.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
-    found = positions.join(shared.select("key"), "key", "left_semi").groupBy("row").agg(F.collect_set("at").alias("at"))
+    shared = work.save(shared.select("key"), "shared")  # a plain table, so that Spark can split the join at a very common key
+    found = positions.join(shared, "key", "left_semi").groupBy("row").agg(F.collect_set("at").alias("at"))
     texts = docs.selectExpr("doc_id", "text", _ROW)
     order = ["after", "row", "at"]
     suffixes = _suffixes(work.save(found, "positions").join(texts, "row").select("doc_id", "row", "at", "text"), min_words)

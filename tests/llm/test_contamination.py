@@ -13,8 +13,8 @@ from parcelflow.sources.tables import read_table
 
 def test_skipping_loses_no_item():
     rng = random.Random(3)
-    words = ["of", "the", "a"] * 30 + [f"w{i}" for i in range(80)]
-    items = [" ".join(rng.choices(words, k=rng.randrange(1, 20))) for _ in range(100)]
+    words = ["of", "the", "a"] * 30 + [f"w{i}" for i in range(150)]
+    items = [" ".join(rng.choices(words, k=rng.randrange(15, 30))) for _ in range(100)]
     index = ItemIndex(items, [""] * 100, 0.5)
     text = np.concatenate([ItemIndex._words([" ".join(rng.choices(words, k=400))])[0] for _ in range(5)])
     cuts = np.array([0, 3, 900, 900, 2000])
@@ -24,7 +24,7 @@ def test_skipping_loses_no_item():
             there = np.isin(index.terms[index.term], text[at : min(at + 2 * index.longest, b)])
             scores = np.bincount(index.item[there], index.weight[there], minlength=100)
             want |= {(t, at - a, i) for i in np.flatnonzero(scores >= 0.5)}
-    assert {x[:3] for x in index.search(text, cuts)} == want and want
+    assert {x[:3] for x in index.search(text, cuts)} == want and want and index.common.any()
 
 
 def test_finds_documents_that_hold_items(spark, sf0001):
