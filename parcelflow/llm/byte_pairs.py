@@ -26,7 +26,7 @@ from parcelflow.sources.tables import read_table
 
 # How byte-level vocabularies cut a text into words that tokens do not cross.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 600_000
 _NEVER = np.int64(1) << 40
 
 
@@ -63,12 +63,15 @@ class BytePairs:
         self.rank, self.left, self.right = np.full(size, -1), np.arange(size), np.arange(size)
         for column, values in ((self.rank, np.arange(len(pairs))), (self.left, pairs[:, 0]), (self.right, pairs[:, 1])):
             column[pairs[::-1, 2]] = values[::-1]
+        self.made, self.byte_ids = pairs[:, 2], np.array([self.ids.get(bytes([b]), 0) for b in range(256)], np.int64)
         keys = pairs[:, 0] * size + pairs[:, 1]
         order = np.argsort(keys, kind="stable")
         self.size, self.pair_keys, self.pair_ranks = size, keys[order], order
         self.merges = {(int(a), int(b)): (n, int(c)) for n, (a, b, c) in reversed([*enumerate(pairs)])}
         self.guesses = {b: i for b, i in self.ids.items() if self.merge(b) == [i]}
-        self.longest = max(map(len, self.guesses), default=1)
+        self.reach: dict[bytes, int] = {}  # length of the longest token with these first three bytes
+        for b in self.guesses:
+            self.reach[b[:3]] = max(self.reach.get(b[:3], 0), len(b))
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word by exact merging, the earliest merge of the list first."""
@@ -88,7 +91,7 @@ class BytePairs:
     def guess(self, word: bytes) -> list[int]:
         tokens, at = [], 0
         while at < len(word):
-            end = min(len(word), at + self.longest)
+            end = at + min(self.reach.get(word[at : at + 3], 2), len(word) - at)
             while (token := self.guesses.get(word[at:end])) is None:
                 end -= 1
             tokens.append(token)
@@ -121,10 +124,37 @@ class BytePairs:
         inside = np.flatnonzero(word[:-1] == word[1:])
         pairs, which = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
         wrong = ~self.stay_apart(pairs // self.size, pairs % self.size)[which]
-        for i in np.unique(word[inside[wrong]]):
-            tokens[i] = self.merge(words[i])
+        failed = np.unique(word[inside[wrong]])
+        for i, merged in zip(failed, self.merge_all([words[i] for i in failed])):
+            tokens[i] = merged
         return tokens
 
+    def merge_all(self, words: list[bytes]) -> list[np.ndarray]:
+        """``merge`` for many words: each round applies the earliest merge of every word that has one left."""
+        tokens = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        done_tokens, done_words = [], []
+        while len(tokens):
+            keys = tokens[:-1] * self.size + tokens[1:]
+            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+            rank = np.where((self.pair_keys[at] == keys) & (word[:-1] == word[1:]), self.pair_ranks[at], _NEVER)
+            rank = np.append(rank, _NEVER)
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            least = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(word))))
+            finished = least == _NEVER
+            done_tokens.append(tokens[finished]), done_words.append(word[finished])
+            joins = (rank == least) & ~finished
+            # Of overlapping equal pairs, as in "aaa", every second one from the left merges.
+            at = np.flatnonzero(joins)
+            new_run = np.append(True, np.diff(at) > 1)[: len(at)]
+            joins[at[(np.arange(len(at)) - np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))) % 2 == 1]] = False
+            tokens = np.where(joins, self.made[np.where(joins, rank, 0)], tokens)
+            keep = ~np.append(False, joins[:-1]) & ~finished
+            tokens, word = tokens[keep], word[keep]
+        flat, owner = np.concatenate([*done_tokens, np.zeros(0, np.int64)]), np.concatenate([*done_words, np.zeros(0, np.int64)])
+        order = np.argsort(owner, kind="stable")
+        return np.split(flat[order], np.searchsorted(owner[order], np.arange(1, len(words)))) if words else []
+
 
 class _Encoder:
     """Encodes blocks of texts and remembers the words it has met, up to a fixed number."""

@@ -28,13 +28,17 @@ _PRIMES = (np.uint64(2147483647), np.uint64(2147483629))
 _BASES = (np.uint64(911382323), np.uint64(972663749))
 
 
-@lru_cache(maxsize=4)
-def _powers(which: int, size: int) -> np.ndarray:
-    """Powers of a base modulo its prime, by doubling."""
-    prime, out = _PRIMES[which], np.ones(1, np.uint64)
-    while len(out) < size:
-        step = out[-1] * _BASES[which] % prime
-        out = np.concatenate([out, out * step % prime])
+_powers_so_far: dict[tuple[int, bool], np.ndarray] = {}
+
+
+def _powers(which: int, size: int, inverse: bool = False) -> np.ndarray:
+    """At least ``size`` powers of a base, or of its inverse, modulo its prime; kept and doubled as needed."""
+    prime, out = _PRIMES[which], _powers_so_far.get((which, inverse), np.ones(1, np.uint64))
+    if len(out) < size:
+        base = np.uint64(pow(int(_BASES[which]), -1, int(prime))) if inverse else _BASES[which]
+        while len(out) < size:
+            out = np.concatenate([out, out * (out[-1] * base % prime) % prime])
+        _powers_so_far[which, inverse] = out
     return out
 
 
@@ -55,7 +59,7 @@ class PrefixHashes:
         self.size = len(points)
         self.sums = []
         for which, prime in enumerate(_PRIMES):
-            terms = points * _powers(which, 1 << max(self.size, 1).bit_length())[: self.size] % prime
+            terms = points * _powers(which, self.size)[: self.size] % prime
             self.sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms) % prime]))
 
     def span(self, start, end) -> np.ndarray:
@@ -64,7 +68,7 @@ class PrefixHashes:
         out = []
         for which, (prime, sums) in enumerate(zip(_PRIMES, self.sums)):
             # Dividing by base ** start puts every span at the same place.
-            back = _inverse_powers(which, 1 << max(self.size, 1).bit_length())[start]
+            back = _powers(which, self.size + 1, inverse=True)[start]
             out.append((sums[end] + prime - sums[start]) % prime * back % prime)
         return out[0] << np.uint64(31) | out[1]
 
@@ -85,16 +89,6 @@ class PrefixHashes:
         return f"{self.size:x}.{int(self.span(0, self.size)[0]):016x}.{base64.b64encode(short).decode()}"
 
 
-@lru_cache(maxsize=4)
-def _inverse_powers(which: int, size: int) -> np.ndarray:
-    prime, out = _PRIMES[which], np.ones(1, np.uint64)
-    inverse = np.uint64(pow(int(_BASES[which]), -1, int(prime)))
-    while len(out) < size:
-        step = out[-1] * inverse % prime
-        out = np.concatenate([out, out * step % prime])
-    return out
-
-
 def likeness(one: str, two: str) -> float:
     """Share of the longer text that both have at their beginnings and endings, from their fingerprints alone.
 

@@ -134,7 +134,7 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches):
-        for part in blocks(batches):
+        for part in blocks(batches, limit=4 << 20):  # the longest text sets the number of steps for its whole block
             words = split_words(part.column("text"))
             path, script = model.label(words) if model.languages else (np.zeros(len(words.start), np.int64), np.zeros(len(words.start), np.int8))
             langs, scores, spans = [], [], []

@@ -96,7 +96,7 @@ class SeverityModel:
         return _logistic(np.array(scores)[:, None] - self.thresholds)
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000) -> SeverityModel:
     """Learn from ``docs`` (doc_id, text) and their grades in ``labels`` (doc_id, grade).
 
     At most ``max_texts`` graded documents are used, chosen by a hash of
