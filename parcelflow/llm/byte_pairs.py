@@ -48,6 +48,7 @@ class BytePairs:
     """Vocabulary, merges and special tokens of a byte-level BPE tokenizer file (JSON)."""
 
     def __init__(self, path: str):
+        self._encoder: _Encoder | None = None
         model = json.loads(Path(path).read_text(encoding="utf-8"))
         letters, vocabulary = _byte_letters(), model["model"]["vocab"]
         spelled = {t: bytes(letters[c] for c in t) for t in vocabulary if all(c in letters for c in t)}
@@ -73,6 +74,11 @@ class BytePairs:
         for b in self.guesses:
             self.reach[b[:3]] = max(self.reach.get(b[:3], 0), len(b))
 
+    def encoder(self) -> _Encoder:
+        """The encoder of this process; a Python worker keeps its known words from task to task."""
+        self._encoder = self._encoder or _Encoder(self)
+        return self._encoder
+
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word by exact merging, the earliest merge of the list first."""
         tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
@@ -200,7 +206,7 @@ def encoder(spark: SparkSession, model: BytePairs):
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        state = _Encoder(shared.value)
+        state = shared.value.encoder()
         for texts in batches:
             parts = [pa.array([], pa.list_(pa.int32()))]
             for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
