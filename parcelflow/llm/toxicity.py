@@ -139,9 +139,12 @@ def without_toxic(docs: DataFrame, model: SeverityModel, least: float = 0.5) ->
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        words = _distinct_words(texts)
-        above = model.above(words)
-        return pa.array(above[:, 0] * np.array([len(w) > 0 for w in words]) if above.shape[1] else np.zeros(len(words)), pa.float64())
+        chances = [np.zeros(0)]
+        for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            words = _distinct_words(part.column("text"))
+            above = model.above(words)
+            chances.append(above[:, 0] * [len(w) > 0 for w in words] if above.shape[1] else np.zeros(len(words)))
+        return pa.array(np.concatenate(chances), pa.float64())
 
     return docs.where(toxicity("text") < least)
 
