@@ -184,7 +184,8 @@ def suppress_approved(errors: DataFrame, approvals: DataFrame) -> DataFrame:
     Errors match approvals on the shift identity with clock times floored
     to the minute; missing lunch times match missing ones.
     """
-    e = errors.withColumn("clock_in", floor_minute(F.col("clock_in"))).withColumn("clock_out", floor_minute(F.col("clock_out")))
+    times = ["clock_in", "clock_out", "lunch_start", "lunch_end"]
+    e = errors.withColumns({c: floor_minute(F.col(c)) for c in times if c in errors.columns})
     a = approvals.select(*[F.col(c).alias(f"_a_{c}") for c in SHIFT_IDENTITY], F.col("approved").alias("_approved"))
     cond = None
     for c in SHIFT_IDENTITY:

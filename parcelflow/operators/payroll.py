@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.numbers import round_half_up
+from parcelflow.functions.numbers import round_even
 from parcelflow.functions.timefuncs import floor_minute, hours_between, week_ending
 from parcelflow.operators.relational import filter_membership, first_distinct_values, pad_array
 from parcelflow.rules import AccountRules, ServiceRules
@@ -79,7 +79,7 @@ def signature_deductions(rows: DataFrame, accounts: AccountRules = AccountRules(
     A driver's scans of one day are ordered by time, account, address and
     order number; a delivered parcel of a signature account deducts the
     hours since the previous scan of that day when they are fewer than
-    ``SIGNATURE_MAX_GAP_HOURS`` (rounded to 2 places), else 0. The first
+    ``SIGNATURE_MAX_GAP_HOURS`` (rounded to 2 places, halves to even), else 0. The first
     scan of a day deducts nothing. ``signature_time_deduction_taken`` is 1
     when a deduction is positive.
     """
@@ -89,7 +89,7 @@ def signature_deductions(rows: DataFrame, accounts: AccountRules = AccountRules(
     )
     gap = hours_between(F.lag("delivery_time").over(day), F.col("delivery_time"))
     signed = (F.col("event") == "Delivered") & filter_membership(F.col("account_number"), accounts.signature)
-    deduction = F.when(signed & (F.abs(gap) < SIGNATURE_MAX_GAP_HOURS), round_half_up(gap, 2)).otherwise(F.lit(0.0))
+    deduction = F.when(signed & (F.abs(gap) < SIGNATURE_MAX_GAP_HOURS), round_even(gap, 2)).otherwise(F.lit(0.0))
     out = rows.withColumn("signature_time_deduction", deduction)
     return out.withColumn("signature_time_deduction_taken", (F.col("signature_time_deduction") > 0).cast("int"))
 

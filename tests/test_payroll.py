@@ -25,14 +25,15 @@ def test_signature_deductions(spark):
         (4, "DOE, JANE", DAY, t(13, 10), "HB0104", "A4", "O4", "Delivered"),
         (5, "DOE, JANE", DAY, t(13, 20), "SIG410", "A5", "O5", "Attempt"),
         (6, "ROE, RAY", DAY, t(13, 15), "SIG410", "A6", "O6", "Delivered"),
+        (7, "ROE, RAY", DAY, t(13, 15, 18), "SIG410", "A7", "O7", "Delivered"),  # 0.005 hours round to the even 0.00
     ]
     schema = (
         "id long, driver_name string, delivery_date date, delivery_time timestamp_ntz, account_number string, "
         "address string, order_number string, event string"
     )
     out = {r["id"]: r for r in payroll.signature_deductions(spark.createDataFrame(rows, schema)).collect()}
-    assert [out[i]["signature_time_deduction"] for i in range(1, 7)] == [0.0, 0.5, 0.0, 0.0, 0.0, 0.0]
-    assert [out[i]["signature_time_deduction_taken"] for i in range(1, 7)] == [0, 1, 0, 0, 0, 0]
+    assert [out[i]["signature_time_deduction"] for i in range(1, 8)] == [0.0, 0.5, 0.0, 0.0, 0.0, 0.0, 0.0]
+    assert [out[i]["signature_time_deduction_taken"] for i in range(1, 8)] == [0, 1, 0, 0, 0, 0, 0]
 
 
 def test_stop_rate_flags(spark):
