@@ -1,8 +1,8 @@
 """Exact Jaccard join of word-shingle sets, returned as groups of linked documents.
 
 Two sets of similarity t or more differ in few shingles. Cut both by shingle
-position into one block more than they can differ, and at least one block is
-equal. The index therefore lists sets by (size class, block, block content):
+position into two blocks more than they can differ in, and at least two blocks
+are equal. The index therefore lists sets by (size class, block, block content):
 sets that differ in a block skip each other there without being read.
 
 Short lists are compared as they are. A long one, which thousands of near
@@ -53,7 +53,9 @@ class Similarity:
         return range(int(low), int(high) + 1)
 
     def block_count(self, size_class: int) -> int:
-        return int(self.most_apart(2 * (int(self.bounds[size_class + 1]) - 1))) + 1
+        """Two blocks more than sets of this class can differ in; 0 if they link only when equal."""
+        apart = int(self.most_apart(2 * (int(self.bounds[size_class + 1]) - 1)))
+        return apart + 2 if apart else 0
 
 
 def _token_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -72,10 +74,14 @@ def _block_keys(tokens: np.ndarray, similarity: Similarity) -> np.ndarray:
     keys = []
     for size_class in similarity.classes(len(tokens)):
         n = similarity.block_count(size_class)
-        if n > 1:
+        if n:
             cuts = np.searchsorted((high * np.uint64(n)) >> np.uint64(32), np.arange(n + 1))
             number = np.arange(n, dtype=np.uint64) + np.uint64(size_class << 40)
-            keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + mix(number)))
+            filled = cuts[1:] > cuts[:-1]
+            keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + mix(number))[filled])
+            # Two blocks at least are equal. An empty one says little, so empty ones count in pairs.
+            one, two = np.triu_indices(n - int(filled.sum()), 1)
+            keys.append(mix(mix(number[~filled][one]) * np.uint64(3) + mix(number[~filled][two])))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
