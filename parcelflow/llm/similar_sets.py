@@ -254,6 +254,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     listed = postings.select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", F.col("set_id").alias("component"))
     long, short = _long_and_short(listed, work, 0)
     long, short = work.save(long, "long-0"), work.save(short.distinct(), "short-0")
+    work.drop("postings", "lists-0")
     wanted = long.select("set_id").union(short.select("a")).union(short.select("b")).distinct()
     sources = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("source")).join(wanted, "set_id", "left_semi")
     sets = work.save(_member_sets(docs, sources.select("set_id", "source.doc_id", "source.text_hash"), k), "sets")
@@ -275,7 +276,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
         long, short = _long_and_short(_may_link(apart.where("at is not null"), similarity), work, turn)
         long, short = work.save(long, f"long-{turn}"), work.save(short.distinct(), f"short-{turn}")
         work.drop(f"lists-{turn}", f"links-{turn - 2}", f"differences-{turn - 1}")
-    work.drop("sets", "lists-0", "postings", f"differences-{turn}")
+    work.drop("sets", f"differences-{turn}")
 
     direct = edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("n_direct"))
     grouped = (

@@ -3,6 +3,8 @@
 Multi-step operators cut lineage by writing a step's rows as Parquet and
 reading them back: a lost executor then costs only the running step. The
 tables lie below ``spark.checkpoint.dir``, which every executor can reach.
+Once a step is written, nothing reads its shuffle files again, so Spark is told
+to free them at once instead of when the driver next collects garbage.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.session import scratch_path
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """Tables written by one run; ``drop`` removes those the result no longer needs."""
@@ -23,7 +27,12 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return it as read back."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         self._written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
