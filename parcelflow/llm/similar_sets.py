@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.components import connected_components
@@ -215,13 +215,24 @@ def _may_link(differences: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Members (context, pivot, set_id) of long lists, and the pairs (a, b) of short ones."""
+    """Members (context, pivot, set_id) of long lists, and the pairs (a, b) of short ones.
+
+    Near copies share most of their keys, so many lists have the same members.
+    One of these says all, and the others are left out. Two sums of member
+    hashes tell lists apart; a list too long for them stands for itself.
+    """
     key = ["context", "token"]
+
+    def members(seed: int) -> Column:
+        return F.coalesce(F.try_sum(F.xxhash64("set_id", F.lit(seed)) % (1 << 40)), F.col("token"))
+
     kept = (
         rows.groupBy(*key)
-        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("pivot"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("content"))
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("pivot"), members(1).alias("content"), members(2).alias("check"))
         .where("low < high")
-        .select(*key, (F.col("n") <= _SHORT_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "content").alias("same_members"))
+        .groupBy("context", "n", "pivot", "content", "check")
+        .agg(F.min("token").alias("token"))
+        .select(*key, (F.col("n") <= _SHORT_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "content", "check").alias("same_members"))
     )
     listed = work.save(rows.join(kept, key), f"lists-{turn}")
     context = F.col("same_members") if turn else F.col("pivot")
