@@ -218,23 +218,25 @@ def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFr
     """Members (context, pivot, set_id) of long lists, and the pairs (a, b) of short ones.
 
     Near copies share most of their keys, so many lists have the same members.
-    One of these says all, and the others are left out. Two sums of member
-    hashes tell lists apart; a list too long for them stands for itself.
+    One of these says all, and the others are left out before any list is
+    made. Sums over both ends of the member ids tell lists apart; a list too
+    long for a sum stands for itself.
     """
     key = ["context", "token"]
 
-    def members(seed: int) -> Column:
-        return F.coalesce(F.try_sum(F.xxhash64("set_id", F.lit(seed)) % (1 << 40)), F.col("token"))
+    def summed(part: Column) -> Column:
+        return F.coalesce(F.try_sum(part), F.col("token"))
 
+    first, last = summed(F.shiftright("set_id", 24)), summed(F.col("set_id").bitwiseAND((1 << 40) - 1))
     kept = (
         rows.groupBy(*key)
-        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("pivot"), members(1).alias("content"), members(2).alias("check"))
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("pivot"), first.alias("first"), last.alias("last"))
         .where("low < high")
-        .groupBy("context", "n", "pivot", "content", "check")
+        .groupBy("context", "n", "pivot", "first", "last")
         .agg(F.min("token").alias("token"))
-        .select(*key, (F.col("n") <= _SHORT_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "content", "check").alias("same_members"))
+        .select(*key, (F.col("n") <= _SHORT_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "first", "last").alias("same_members"))
     )
-    listed = work.save(rows.join(kept, key), f"lists-{turn}")
+    listed = work.save(rows.join(work.save(kept, f"kept-{turn}"), key), f"lists-{turn}")
     context = F.col("same_members") if turn else F.col("pivot")
     long = listed.where("not short").select(context.alias("context"), "pivot", "set_id").distinct()
     one, two = listed.where("short").alias("one"), listed.where("short").alias("two")
@@ -259,13 +261,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     similarity = Similarity(percent)
     work = Workspace(docs.sparkSession, "similar-documents")
     members = work.save(shingle_sets(docs, k), "members")
-    postings = _postings(docs, k, similarity)
-    shared = postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    postings = work.save(postings.join(shared.select("key"), "key", "left_semi"), "postings")
-    listed = postings.select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", F.col("set_id").alias("component"))
+    listed = _postings(docs, k, similarity).select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", F.col("set_id").alias("component"))
     long, short = _long_and_short(listed, work, 0)
     long, short = work.save(long, "long-0"), work.save(short.distinct(), "short-0")
-    work.drop("postings", "lists-0")
+    work.drop("kept-0", "lists-0")
     wanted = long.select("set_id").union(short.select("a")).union(short.select("b")).distinct()
     sources = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("source")).join(wanted, "set_id", "left_semi")
     sets = work.save(_member_sets(docs, sources.select("set_id", "source.doc_id", "source.text_hash"), k), "sets")
@@ -286,7 +285,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
         edges = edges.union(_near_centre(apart.where("at is null or at = 0"), similarity))
         long, short = _long_and_short(_may_link(apart.where("at is not null"), similarity), work, turn)
         long, short = work.save(long, f"long-{turn}"), work.save(short.distinct(), f"short-{turn}")
-        work.drop(f"lists-{turn}", f"links-{turn - 2}", f"differences-{turn - 1}")
+        work.drop(f"kept-{turn}", f"lists-{turn}", f"links-{turn - 2}", f"differences-{turn - 1}")
     work.drop("sets", f"differences-{turn}")
 
     direct = edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("n_direct"))
