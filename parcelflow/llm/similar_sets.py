@@ -30,7 +30,9 @@ from parcelflow.llm.workspace import Workspace
 from parcelflow.sources.tables import read_table
 
 _CLASS_GROWTH = 1.37
-_SHORT_LIST = 32
+# Lists up to this length are compared pair by pair: the index lists, most of whose
+# members one pivot joins, and those made later of members that no pivot has joined.
+_SHORT_LIST, _SHORT_LATER_LIST = 4, 32
 
 
 class Similarity:
@@ -234,7 +236,7 @@ def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFr
         .where("low < high")
         .groupBy("context", "n", "pivot", "first", "last")
         .agg(F.min("token").alias("token"))
-        .select(*key, (F.col("n") <= _SHORT_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "first", "last").alias("same_members"))
+        .select(*key, (F.col("n") <= (_SHORT_LATER_LIST if turn else _SHORT_LIST)).alias("short"), "pivot", F.xxhash64("context", "n", "first", "last").alias("same_members"))
     )
     listed = work.save(rows.join(work.save(kept, f"kept-{turn}"), key), f"lists-{turn}")
     context = F.col("same_members") if turn else F.col("pivot")
