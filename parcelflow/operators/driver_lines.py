@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.numbers import round_half_up, round_up, safe_ratio
+from parcelflow.functions.numbers import round_half_up, round_up, safe_ratio, short_decimal_text
 from parcelflow.functions.timefuncs import add_hours, floor_minute, hours_between, week_ending
 from parcelflow.operators.relational import pad_array
 from parcelflow.rules import PayRules, WorkforceRules
@@ -271,7 +271,8 @@ def prorate_lines(lines: DataFrame) -> DataFrame:
     Summary measures and amounts are rounded to cents again after the
     split; detail stop counts are not. ``full_stop_rate`` is split only when
     the day value exceeds 1, else 0. ``combined_stops`` is the detail stop
-    count for PS lines, else the summary stop count.
+    count for PS lines, else the summary stop count; packages and charged
+    amounts follow the pay type in the same way.
     """
     m = F.col("day_lines")
 
@@ -298,9 +299,12 @@ def prorate_lines(lines: DataFrame) -> DataFrame:
     full = F.when(F.col("day_full_stop_rate") > 1, F.try_divide(F.col("day_full_stop_rate"), m.cast("double")))
     splits["full_stop_rate"] = F.coalesce(full, F.lit(0.0))
     df = lines.withColumns(splits)
-    return df.withColumn(
-        "combined_stops", F.when(F.col("pay_type") == "PS", F.col("final_stop_count")).otherwise(F.col("stop_count"))
-    )
+    ps = F.col("pay_type") == "PS"
+    return df.withColumns({
+        "combined_stops": F.when(ps, F.col("final_stop_count")).otherwise(F.col("stop_count")),
+        "package_count": F.when(ps, F.col("package_count")).otherwise(F.col("sdd_packages_line")),
+        "amount_charged": F.when(ps, F.col("amount_charged")).otherwise(F.col("sdd_amount_charged_line")),
+    })
 
 
 def piece_rate_pay(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
@@ -652,26 +656,27 @@ def overtime_costs(lines: DataFrame) -> DataFrame:
 def off_clock_pods(lines: DataFrame, workforce: WorkforceRules = WorkforceRules()) -> DataFrame:
     """Deepest ladder position before the first clock-in and after the last clock-out, with a message.
 
-    Position 1 counts at or before the clock time, deeper positions strictly
-    beyond it; none gives -1. Ten scans outside the shift flag route drivers
-    and relief rovers: before clock-in first, else after clock-out.
+    Depths reach 9 and none gives -1. Scans count strictly outside the shift,
+    but the last one also at the clock-out. Ten scans outside the shift flag
+    route drivers and relief rovers: before clock-in first, else after clock-out.
     """
     first, last = F.col("first_pods"), F.col("last_pods")
     fin, lout = F.col("first_clock_in"), F.col("last_clock_out")
 
     def depth(arr: Column, outside) -> Column:
-        hits = [F.when(outside(arr[i], i), F.lit(i + 1)) for i in range(LADDER)]
+        hits = [F.when(outside(arr[i], i), F.lit(i + 1)) for i in range(LADDER - 1)]
         return F.coalesce(F.greatest(*hits), F.lit(-1))
 
-    before = depth(first, lambda x, i: (x <= fin) if i == 0 else (x < fin))
+    before = depth(first, lambda x, i: x < fin)
     after = depth(last, lambda x, i: (x >= lout) if i == 0 else (x > lout))
     df = lines.withColumn("pods_before_clock_in", before).withColumn("pods_after_clock_out", after)
-    eligible = (F.col("department_no") == workforce.route_driver_department) | F.coalesce(
-        F.lower(F.col("job_title")).contains(workforce.relief_title.lower()), F.lit(False)
+    relief = F.coalesce(F.lower(F.col("job_title")).contains("relief"), F.lit(False))
+    eligible = (F.col("department_no") == workforce.route_driver_department) | (
+        (F.col("department_no") == workforce.rover_department) & relief
     )
     msg = (
-        F.when(eligible & (F.col("pods_before_clock_in") == LADDER), F.lit("Deliveries Before Clock-In"))
-        .when(eligible & (F.col("pods_after_clock_out") == LADDER), F.lit("Deliveries After Clock-Out"))
+        F.when(eligible & (first[LADDER - 1] < fin), F.lit("Deliveries Before Clock-In"))
+        .when(eligible & (last[LADDER - 1] > lout), F.lit("Deliveries After Clock-Out"))
     )
     return df.withColumn("pod_errors", msg)
 
@@ -689,7 +694,7 @@ def lunch_errors(lines: DataFrame, excepted: DataFrame | None = None) -> DataFra
     else:
         df = df.withColumn("_exc", F.lit(None).cast("boolean"))
     x = F.col("_x")
-    xt = F.format_number(round_half_up(x, 2), 2)
+    xt = short_decimal_text(x)
     ok = F.col("_exc").isNull()
     long_day = F.col("day_total_hours") > 6
     msg = (

@@ -95,13 +95,20 @@ def test_off_clock_depth_and_message(spark):
         ("55", "Driver", ts(6), ts(17), before, after),
         ("10", "Courier", ts(6), ts(17), before, after),
         ("10", "Courier", ts(5, 3), ts(18, 9), before, after),
+        ("20", "Relief Rover", ts(5), ts(18), before, after),
+        ("10", "Relief Courier", ts(6), ts(17), before, after),
+        ("20", "Relief Rover", ts(6), ts(17), before, after),
     ]
     out = dl.off_clock_pods(spark.createDataFrame(rows, schema)).collect()
     assert [(r["pods_before_clock_in"], r["pods_after_clock_out"], r["pod_errors"]) for r in out] == [
-        (10, 10, "Deliveries Before Clock-In"),
-        (10, 10, None),
-        # 05:00-05:03 reach the clock-in (position 1 counts at the clock time); the last scan equals clock-out
+        (9, 9, "Deliveries Before Clock-In"),
+        (9, 9, None),
+        # 05:00-05:02 precede the clock-in; the last scan equals the clock-out
         (3, 1, None),
+        # the first scan at the clock-in is no early one, nor is the tenth-to-last at the clock-out a late one
+        (-1, 9, None),
+        (9, 9, None),
+        (9, 9, "Deliveries Before Clock-In"),
     ]
 
 
@@ -112,9 +119,9 @@ def test_lunch_error_messages(spark):
     got = [r["lunch_errors"] for r in dl.lunch_errors(spark.createDataFrame(rows, schema)).collect()]
     assert got == [
         "Missing Lunch Subfunction",
-        "Excessive Lunch Break: 5.00 hours - Must Fix",
-        "High Lunch Break: 1.50 hours - Please Confirm",
-        "Short Lunch Break: 0.30 hours",
+        "Excessive Lunch Break: 5.0 hours - Must Fix",
+        "High Lunch Break: 1.5 hours - Please Confirm",
+        "Short Lunch Break: 0.3 hours",
         "PODs During Lunch: 3",
         "PODs During Lunch: 1",
     ]
@@ -182,3 +189,14 @@ def test_stops_without_hours(spark):
     )
     out = dl.stops_without_hours(summary, lines, people).collect()
     assert [(r["name"], r["date"], r["pod_errors"]) for r in out] == [("DOE, JANE", dt.date(2026, 1, 5), "25 stops but no hours")]
+
+
+def test_packages_and_amounts_follow_the_pay_type(spark):
+    measures = ("sdd_stops", "day_final_stop_count", "day_stop_count_old_model", "day_premium_stops", "day_discounted_stops",
+                "day_full_stop_rate", "sdd_signature_time_deduction", "sdd_signature_time_deductions_taken")
+    rows = [("PS", 2, 10.0, 5.0, 40.0, 30.0), ("PRODUCTIVITY", 2, 10.0, 5.0, 40.0, 30.0)]
+    lines = spark.createDataFrame(
+        rows, "pay_type string, day_lines long, day_package_count double, sdd_packages double, day_amount_charged double, sdd_amount_charged double"
+    ).withColumns({m: F.lit(0.0) for m in measures})
+    got = {r["pay_type"]: (r["package_count"], r["amount_charged"]) for r in dl.prorate_lines(lines).collect()}
+    assert got == {"PS": (5.0, 20.0), "PRODUCTIVITY": (2.5, 15.0)}
