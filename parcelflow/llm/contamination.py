@@ -12,6 +12,7 @@ the passage must hold the item's question and its answer, in runs of words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -142,13 +143,10 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, threshold: float =
     """
     schema = "doc_id long, item_id long, first_word int, score double, question_overlap double, answer_overlap double"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    parts = max(1, -(-items.count() // items_at_once))
     items = items.select(F.col("item_id").cast("long"), F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))
     found = docs.sparkSession.createDataFrame([], schema)
-    ordered = items.repartitionByRange(parts, "item_id", "question") if parts > 1 else items.coalesce(1)
-    ordered = ordered.withColumn("part", F.spark_partition_id()) if parts > 1 else ordered.withColumn("part", F.lit(0))
-    for part in range(parts):
-        held = ordered.where(F.col("part") == part).collect()
+    ordered = items.orderBy("item_id", "question", "answer").toLocalIterator()  # sorted once, so each item is in one part
+    while held := list(islice(ordered, items_at_once)):
         index = docs.sparkSession.sparkContext.broadcast(([r.item_id for r in held], ItemIndex([r.question for r in held], [r.answer for r in held], threshold)))
 
         def run(batches, index=index):

@@ -47,3 +47,12 @@ def test_odd_rows(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4]
     assert without_contamination(docs, question_and_answer(items).limit(0)).count() == 6
     assert contaminated_passages(docs.where(F.lit(False)), question_and_answer(items)).count() == 0
+
+
+def test_many_items_are_all_found(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(6000)]
+    items = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "item_id long, question string, answer string").repartition(3)
+    docs = spark.createDataFrame([(d, "\n".join(texts[d::60])) for d in range(60)], "doc_id long, text string")
+    found = contaminated_passages(docs, items, items_at_once=1500).collect()
+    assert sorted((r.item_id, r.doc_id) for r in found) == [(i, i % 60) for i in range(6000)]
