@@ -1,150 +1,88 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
-
-Only suffixes that start at content-selected positions are kept: the least
-hash of each window of word runs, so every passage of ``min_words`` words has
-one at the same place in each of its copies. Those whose first words occur in
-one document only are dropped. The others are sorted across the cluster, each
-is compared with its neighbours, and matches are extended to the right and to
-the left, word by word.
-
-Suffixes are ordered by hashed words. Any order of words serves, as equal
-beginnings end up side by side in all of them. The sort splits equal suffixes
-between tasks, so a passage that a third of all documents share is no burden.
+"""Passages that repeat across documents, found by their windows of words.
+
+A passage of ``min_words`` words is equal in two documents exactly if the hashes
+of that window are. To hash only what can repeat, each window has an anchor, the
+run of words with the least hash in it, which is at the same place in each of
+its copies. Windows whose anchor occurs in one document only are dropped; the
+others are grouped across the cluster.
+
+Each window that several documents have belongs to the one with the smallest
+doc_id, and is a repetition in the others. As this is settled window by window,
+a document only loses words that it shares with the one that keeps them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.words import blocks, shingles, split_words
+from parcelflow.llm.words import blocks, mix, shingles, split_words
 from parcelflow.llm.workspace import Workspace
 from parcelflow.sources.tables import read_table
 
 _FIRST_WORDS = 10
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _ROW = "xxhash64(doc_id, text) as row"
 
 
-def _anchors(hashes: np.ndarray, min_words: int) -> np.ndarray:
-    """Word positions of the suffixes to keep: one at least in any ``min_words`` words."""
-    if len(hashes) < min_words:
-        return np.zeros(0, np.int64)
-    first = min(_FIRST_WORDS, min_words)
-    runs = np.lib.stride_tricks.sliding_window_view(shingles(hashes, first), min_words - first + 1)
-    return np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+def _anchors(keys: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the anchors of all windows of ``windows`` keys, and the first window and number of windows of each."""
+    if len(keys) < windows:
+        return (np.zeros(0, np.int64),) * 3
+    runs = np.lib.stride_tricks.sliding_window_view(keys, windows)
+    return np.unique(runs.argmin(axis=1) + np.arange(len(runs)), return_index=True, return_counts=True)
+
+
+def _window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of every run of ``n`` words, each put together from two shorter runs."""
+    size = 1
+    while size < n:
+        step = min(size, n - size)
+        hashes = mix(mix(hashes[:-step]) * _ODD + hashes[step:])
+        size += step
+    return hashes
 
 
 def _positions(docs: DataFrame, min_words: int) -> DataFrame:
+    """(key, row, first, n): the anchors of each document, and the windows they stand for."""
+    length = min(_FIRST_WORDS, min_words)
+
     def run(batches):
         for part in blocks(batches):
-            words, keys, rows, ats = split_words(part.column("text"), lower=False), [], [], []
+            words, found = split_words(part.column("text"), lower=False), []
             for row, a, b in zip(part.column("row").to_numpy(), words.first[:-1], words.first[1:]):
-                at = _anchors(words.hash[a:b], min_words)
-                if len(at):
-                    keys.append(shingles(words.hash[a:b], min(_FIRST_WORDS, min_words))[at])
-                    rows.append(np.full(len(at), row))
-                    ats.append(at)
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(rows)), pa.array(np.concatenate(ats), pa.int32())], ["key", "row", "at"])
+                if b - a >= min_words:
+                    keys = shingles(words.hash[a:b], length)
+                    at, first, n = _anchors(keys, min_words - length + 1)
+                    found.append((keys[at].view(np.int64), np.full(len(at), row), first, n))
+            if found:
+                key, row, first, n = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(row), pa.array(first, pa.int32()), pa.array(n, pa.int32())], ["key", "row", "first", "n"])
 
-    return docs.selectExpr(_ROW, "text").mapInArrow(run, "key long, row long, at int")
+    return docs.selectExpr(_ROW, "text").mapInArrow(run, "key long, row long, first int, n int")
 
 
-def _suffixes(found: DataFrame, min_words: int) -> DataFrame:
-    """Each kept suffix with ``min_words`` hashed words from it on, and those before it in reverse."""
-
-    def binary(words):
-        words = np.concatenate(words).astype(">u4")
-        return pa.Array.from_buffers(pa.binary(4 * min_words), len(words), [None, pa.py_buffer(words.tobytes())]).cast(pa.binary())
+def _windows(found: DataFrame, min_words: int) -> DataFrame:
+    """(window, doc_id, row, at): hash and first word of the windows that ``spans`` (first, n) list for each text."""
 
     def run(batches):
         for part in blocks(batches):
-            words, edge = split_words(part.column("text"), lower=False), np.zeros(min_words, np.uint32)
-            symbols = (words.hash >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
-            ats = [np.asarray(x.values) for x in part.column("at")]
-            after, before = [], []
-            for at, a, b in zip(ats, words.first[:-1], words.first[1:]):
-                text = np.concatenate([edge, symbols[a:b], edge])
-                after.append(text[at[:, None] + min_words + np.arange(min_words)])
-                before.append(text[at[:, None] + min_words - 1 - np.arange(min_words)])
+            words, hashes, ats = split_words(part.column("text"), lower=False), [], []
+            spans = part.column("spans")
+            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
+                first, n = (np.asarray(x) for x in spans[i].values.flatten())
+                at = np.sort(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
+                hashes.append(_window_hashes(words.hash[a:b], min_words)[at].view(np.int64))
+                ats.append(at)
             source = pa.array(np.repeat(np.arange(len(ats)), [len(x) for x in ats]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(source), part.column("row").take(source), pa.array(np.concatenate(ats), pa.int32()), binary(after), binary(before)],
-                ["doc_id", "row", "at", "after", "before"],
+                [pa.array(np.concatenate(hashes)), part.column("doc_id").take(source), part.column("row").take(source), pa.array(np.concatenate(ats), pa.int32())],
+                ["window", "doc_id", "row", "at"],
             )
 
-    return found.mapInArrow(run, "doc_id long, row long, at int, after binary, before binary")
-
-
-def _matches(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words that suffixes share from their start on and before it; 0 where they share fewer than ``min_words``."""
-    right, left = (np.logical_and.accumulate((x == y) & (x != 0), axis=1).sum(axis=1) for x, y in zip(one, two))
-    enough = right + left >= min_words
-    return right * enough, left * enough
-
-
-def _neighbours(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """Matches of each sorted suffix with those beside it in its partition, and the run of matches it is in.
-
-    ``edge`` holds the words of the first and last suffix of a partition, to
-    compare them with those of the next one.
-    """
-
-    def matrix(column):
-        return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(len(column), min_words)
-
-    def run(batches):
-        partition, previous, held, number = TaskContext.get().partitionId(), None, None, 0
-        names = ["doc_id", "row", "at", "right", "left", "run", "partition", "edge"]
-
-        def batch_of(rows, right, left, runs, edges):
-            return pa.RecordBatch.from_arrays([*rows, pa.array(right, pa.int32()), pa.array(left, pa.int32()), pa.array(runs, pa.int64()), pa.array([partition] * len(right), pa.int32()), pa.array(edges, pa.binary())], names)
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            words = tuple(matrix(batch.column(c)) for c in ("after", "before"))
-            if previous is None:
-                shifted = tuple(np.concatenate([np.zeros_like(w[:1]), w[:-1]]) for w in words)
-            else:
-                shifted = tuple(np.concatenate([p, w[:-1]]) for p, w in zip(previous, words))
-            right, left = _matches(shifted, words, min_words)
-            runs = number + np.cumsum(right == 0)
-            number = int(runs[-1])
-            best = [np.maximum(x, np.append(x[1:], 0)) for x in (right, left)]
-            edges = [None] * batch.num_rows
-            if previous is None:
-                edges[0] = b"".join(w[0].tobytes() for w in words)
-            if held is not None:
-                held[1][-1], held[2][-1] = max(held[1][-1], right[0]), max(held[2][-1], left[0])
-                yield batch_of(*held)
-            held = [batch.columns[:3], *best, runs + (partition << 40), edges]
-            previous = tuple(w[-1:] for w in words)
-        if held is not None:
-            held[4][-1] = b"".join(w[0].tobytes() for w in previous)
-            yield batch_of(*held)
-
-    return suffixes.mapInArrow(run, "doc_id long, row long, at int, right int, left int, run long, partition int, edge binary")
-
-
-def _joined_edges(neighbours: DataFrame, min_words: int) -> DataFrame:
-    """(run, into, row, at, right, left): runs that go on in the next partition, and matches across the border.
-
-    Two rows for each partition come to the driver, whatever the input's size.
-    """
-    rows = sorted(neighbours.where("edge is not null").collect(), key=lambda r: (r.partition, r.run))
-    into, out = {}, []
-    words = lambda r: tuple(np.frombuffer(r.edge, ">u4").reshape(2, 1, min_words))
-    for one, two in zip(rows, rows[1:]):
-        if one.partition != two.partition:
-            right, left = (int(x[0]) for x in _matches(words(one), words(two), min_words))
-            if right:
-                into[two.run] = into.get(one.run, one.run)
-                out += [(r.run, into.get(r.run, r.run), r.row, r.at, right, left) for r in (one, two)]
-    return neighbours.sparkSession.createDataFrame(out, "run long, into long, border_row long, border_at int, border_right int, border_left int")
+    return found.mapInArrow(run, "window long, doc_id long, row long, at int")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -152,9 +90,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns one row for each passage of each document: doc_id, row (a hash of
     the document's id and text), first_word and n_words (its place, counted
-    in words that blanks separate), kept (true in the one with the smallest
-    doc_id, false where the passage is a repetition). Words must be equal in
-    case and punctuation. Touching or overlapping passages are one.
+    in words that blanks separate), kept (true if no document with a smaller
+    doc_id has it, false where the passage is a repetition). Words must be
+    equal in case and punctuation. Touching or overlapping passages with the
+    same ``kept`` are one. A kept passage can overlap a repeated one: others
+    share more of the text around it than the document that keeps that one.
 
     Null, empty and shorter texts have no passages. Repetition inside one
     document does not count, and rows equal in doc_id and text are one
@@ -165,30 +105,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     positions = work.save(_positions(docs, min_words), "anchors")
     shared = positions.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
     shared = work.save(shared.select("key"), "shared")  # a plain table, so that Spark can split the join at a very common key
-    found = positions.join(shared, "key", "left_semi").groupBy("row").agg(F.collect_set("at").alias("at"))
+    found = positions.join(shared, "key", "left_semi").groupBy("row").agg(F.collect_set(F.struct("first", "n")).alias("spans"))
     texts = docs.selectExpr("doc_id", "text", _ROW)
-    order = ["after", "row", "at"]
-    suffixes = _suffixes(work.save(found, "positions").join(texts, "row").select("doc_id", "row", "at", "text"), min_words)
-    neighbours = work.save(_neighbours(suffixes.repartitionByRange(*order).sortWithinPartitions(*order), min_words), "neighbours")
-
-    borders = _joined_edges(neighbours, min_words)
-    runs = F.broadcast(borders.select("run", "into").distinct())
-    at_border = F.broadcast(borders.groupBy("border_row", "border_at").agg(F.max("border_right").alias("border_right"), F.max("border_left").alias("border_left")))
-    matched = (
-        neighbours.drop("edge", "partition").join(runs, "run", "left")
-        .join(at_border, F.expr("row = border_row and at = border_at"), "left")
-        .select("doc_id", "row", F.coalesce("into", "run").alias("run"), (F.col("at") - F.greatest("left", F.coalesce("border_left", F.lit(0)))).alias("start"), (F.col("at") + F.greatest("right", F.coalesce("border_right", F.lit(0)))).alias("end"))
-        .where(f"end - start >= {min_words}")
-    )
-    keepers = matched.groupBy("run").agg(F.min(F.struct("doc_id", "row")).alias("keeper"), F.max("row").alias("high"), F.min("row").alias("low")).where("low < high")
-    spans = matched.join(keepers, "run").select("doc_id", "row", "start", "end", (F.col("row") == F.col("keeper.row")).alias("kept"))
-    before = Window.partitionBy("row", "kept").orderBy("start", "end")
-    apart = spans.distinct().withColumn("new", (F.col("start") > F.coalesce(F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))).cast("int"))
-    passages = (
+    windows = work.save(_windows(work.save(found, "positions").join(texts, "row").select("doc_id", "row", "spans", "text"), min_words), "windows")
+
+    keepers = windows.groupBy("window").agg(F.min(F.struct("doc_id", "row")).alias("keeper"), F.max("row").alias("high"), F.min("row").alias("low")).where("low < high")
+    keepers = work.save(keepers.select("window", F.col("keeper.row").alias("keeper")), "keepers")
+    matched = work.save(windows.join(keepers, "window").select("doc_id", "row", "at", (F.col("row") == F.col("keeper")).alias("kept")), "matched")
+    work.drop("anchors", "shared", "positions", "windows", "keepers")
+    before = Window.partitionBy("row", "kept").orderBy("at")
+    apart = matched.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(before) > min_words, F.lit(False)).cast("int"))
+    return (
         apart.withColumn("passage", F.sum("new").over(before)).groupBy("doc_id", "row", "kept", "passage")
-        .agg(F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"))
+        .agg(F.min("at").alias("first_word"), (F.max("at") - F.min("at") + min_words).alias("n_words"))
+        .select("doc_id", "row", "first_word", "n_words", "kept")
     )
-    return passages.select("doc_id", "row", "first_word", "n_words", "kept")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -51,3 +51,19 @@ def test_repeated_rows_and_empty_table(spark):
     assert repeated_passages(docs).count() == 0
     assert without_repeats(docs).count() == 3
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def passages_of(spark, rows, n):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    return {r.doc_id: r.text.split() for r in without_repeats(docs, n).collect()}
+
+
+def test_documents_lose_only_what_another_keeps(spark):
+    run = lambda name, n: [f"{name}{i}" for i in range(n)]
+    passage, before, after = run("p", 60), run("b", 70), run("a", 70)
+    rows = [(1, run("x", 9) + passage + run("y", 9)), (2, before + passage + after), (3, before + passage + after)]
+    chain = run("c", 100)  # the first and last document share nothing that is long enough
+    rows += [(4, chain[:60]), (5, chain), (6, chain[40:])]
+    left = passages_of(spark, [(d, " ".join(w)) for d, w in rows], 50)
+    assert left == {1: rows[0][1], 2: before + after, 4: chain[:60], 5: chain[60:]}
+    assert {w for _, words in rows for w in words} == {w for words in left.values() for w in words}
