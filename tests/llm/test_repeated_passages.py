@@ -67,3 +67,15 @@ def test_documents_lose_only_what_another_keeps(spark):
     left = passages_of(spark, [(d, " ".join(w)) for d, w in rows], 50)
     assert left == {1: rows[0][1], 2: before + after, 4: chain[:60], 5: chain[60:]}
     assert {w for _, words in rows for w in words} == {w for words in left.values() for w in words}
+
+
+def test_frequent_sentence_hides_no_passage(spark):
+    rng = random.Random(9)
+    word = lambda: "w" + str(rng.randrange(10**9))
+    sentence = [word() for _ in range(30)]
+    rows = []
+    for d in range(0, 80, 2):
+        start = [word() for _ in range(22)]
+        rows += [(i, " ".join([word() for _ in range(20)] + start + sentence + [word() for _ in range(20)])) for i in (d, d + 1)]
+    found = {(r.doc_id, r.first_word, r.n_words, r.kept) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(d, 20, 52, d % 2 == 0) for d in range(80)}
