@@ -9,25 +9,63 @@ three numbers of each block suffice.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm.words import lists
 from parcelflow.llm.workspace import Workspace
 
+_TASK_BYTES = 128 << 20
+_ROW_BYTES = 2_000_000_000  # a row of Spark holds less than 2 GiB
+
+
+def _open(path: str) -> pa.NativeFile:
+    """A file by the name that Spark lists it under."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    store, name = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    return store.open_input_file(name)
+
+
+def _read_ranges(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Blocks of ``files`` (file, length), dealt over the tasks; each task reads the bytes of its own blocks only."""
+
+    def run(batches):
+        for batch in batches:
+            for path, number in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()):
+                with _open(path) as file:
+                    tokens = file.read_at(min(block_bytes, file.size() - number * block_bytes), number * block_bytes)
+                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([number], pa.int32()), pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+
+    size = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-size // _TASK_BYTES))
+    return files.select("file", _block_numbers(block_bytes)).repartition(tasks).mapInArrow(run, "file string, block int, tokens binary")
+
+
+def _block_numbers(block_bytes: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / block_bytes).cast("int"))).alias("block")
+
 
 def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20) -> DataFrame:
     """(file, block, tokens) of all files below ``path``, in blocks of ``block_bytes`` (a multiple of the token width).
 
-    A file is loaded by one task and must be under 2 GB.
+    Files may have any size. Those of a local or mounted folder are read in
+    parallel by byte ranges. In other stores only files too large for one row
+    are, as that needs a store that Arrow can open; Spark reads the rest.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
-    number = F.explode(F.sequence(F.lit(0), ((F.col("length") - 1) / block_bytes).cast("int")))
-    return files.select(F.col("path").alias("file"), number.alias("block"), "content").select(
-        "file", "block", F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("tokens")
-    )
+    listed = files.select(F.col("path").alias("file"), "length")
+    first = listed.first()
+    if first is None or first.file.startswith("file:"):
+        return _read_ranges(listed, block_bytes)
+    whole = files.where(F.col("length") < _ROW_BYTES).select(F.col("path").alias("file"), _block_numbers(block_bytes), "content")
+    whole = whole.select("file", "block", F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("tokens"))
+    return whole.union(_read_ranges(listed.where(F.col("length") >= _ROW_BYTES), block_bytes))
 
 
 def count_document_tokens(token_blocks: DataFrame, separator: int, width: int = 2) -> DataFrame:

@@ -35,3 +35,14 @@ def test_odd_blocks(spark):
     blocks = spark.createDataFrame(rows, "file string, block int, tokens binary")
     assert sorted(map(tuple, count_document_tokens(blocks, 0).collect())) == [("a", 0, 0, 1), ("a", 1, 2, 1), ("b", 0, 0, 0)]
     assert count_document_tokens(blocks.limit(0), 0).count() == 0
+
+
+def test_file_too_large_for_one_row(spark, tmp_path):
+    size = (2 << 30) + 6
+    with open(tmp_path / "large file.bin", "wb") as file:
+        file.seek(size - 2)
+        file.write(b"\7\0")
+    blocks = read_token_blocks(spark, str(tmp_path), 16 << 20).selectExpr("block", "length(tokens) as n", "hex(substring(tokens, -2)) as last", "spark_partition_id() as task")
+    rows = sorted(blocks.collect())
+    assert [r.block for r in rows] == list(range(129)) and sum(r.n for r in rows) == size
+    assert rows[-1].last == "0700" and len({r.task for r in rows}) > 1
