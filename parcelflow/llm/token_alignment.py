@@ -27,8 +27,14 @@ from parcelflow.llm.workspace import Workspace
 from parcelflow.sources.tables import read_table
 
 _UNIT_BORDER = re.compile(r"(?<=[^\s▁]) (?!\Z)")
-_REMEMBERED_CHARACTERS = 8 << 20
-_PAIR_BASE = 1 << 24  # a pair of ids is a * _PAIR_BASE + b
+_REMEMBERED_CHARACTERS = 12 << 20
+_PAIR_BASE = 1 << 20  # a pair of ids is a * _PAIR_BASE + b
+_FREQUENT = 1 << 16  # a pair is frequent if it has more than this part of all links, so fewer than this many are
+
+
+def _spelled_out(ids: np.ndarray, ends: tuple[str, ...]) -> dict[str, np.ndarray]:
+    """Decimal ids followed by each of ``ends``, to be looked up by id."""
+    return {end: np.array([f"{i}{end}" for i in ids], object) for end in ends}
 
 
 class Aligner:
@@ -47,35 +53,47 @@ class Aligner:
         self.a_bytes = [bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in spelled]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes = [np.array([len(t) for t in spelling]) for spelling in (self.a_bytes, self.b_bytes)]
+        self.a_text, self.b_text = _spelled_out(np.arange(len(spelled)), (",", "|")), _spelled_out(np.arange(len(pieces)), (",", ";", "\n"))
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.characters = 0
-        self.groups: list[str | None] = []  # a1,a2|b1;a3|b2; None where the tokens do not spell the unit
-        self.counts: list[tuple[int, int, int]] = []  # tokens of A, tokens of B, groups
-        self.pairs: list[np.ndarray] = []
-
-    def align(self, unit: str, a: list[int], b: list[int]) -> None:
-        """Remember the alignment of a unit's tokens, which start with the blank before it."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == b" " + unit.encode():
-            self.groups.append(None), self.counts.append((0, 0, 0)), self.pairs.append(np.zeros(0, np.int64))
-            return
-        groups, pairs, i, j, a_end, b_end = [], [], 0, 0, len(a_parts[0]), len(b_parts[0])
-        a_from = b_from = 0
-        while True:
-            pairs.append(a[i] * _PAIR_BASE + b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-                a_from, b_from = i, j
-                if i == len(a):
-                    break
-            a_end += len(a_parts[i]) if step_a else 0
-            b_end += len(b_parts[j]) if step_b else 0
-        self.groups.append(";".join(groups)), self.counts.append((len(a), len(b), len(groups))), self.pairs.append(np.array(pairs, np.int64))
+        self.groups: list[str] = []  # a1,a2|b1;a3|b2 for each unit; empty where the tokens do not spell it
+        self.counts = np.zeros((0, 4), np.int64)  # tokens of A, tokens of B, groups, links
+        self.pairs = np.zeros(0, np.int64)
+
+    def _spells(self, unit: str, a: list[int], b: list[int]) -> bool:
+        return b"".join(self.a_bytes[i] for i in a) == b"".join(self.b_bytes[i] for i in b) == b" " + unit.encode()
+
+    def learn(self, units: list[str]) -> None:
+        """Tokenize units, each with the blank before it, align their tokens and remember the results."""
+        a = [e.ids for e in self.a.encode_batch_fast([" " + u for u in units], add_special_tokens=False)]
+        b = self.b.encode(units, num_threads=1)
+        good = np.array([self._spells(*unit) for unit in zip(units, a, b)], bool)
+        n_a, n_b = (np.array([len(t) if g else 0 for t, g in zip(tokens, good)], np.int64) for tokens in (a, b))
+        a, b = (np.array([i for t, g in zip(tokens, good) if g for i in t], np.int64) for tokens in (a, b))
+        # Both rows of tokens now spell the same bytes, so their ends can be compared.
+        a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        ends = np.union1d(a_ends, b_ends)
+        in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        borders = np.intersect1d(a_ends, b_ends, True)
+        unit_ends = np.concatenate([[0], a_ends])[np.cumsum(n_a)]
+        a_group, b_group = np.searchsorted(borders, a_ends), np.searchsorted(borders, b_ends)
+        # Written out group by group, A before B.
+        text = np.empty(len(a) + len(b), object)
+        last = np.append(a_group[1:] != a_group[:-1], True)[: len(a)]
+        text[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = np.where(last, self.a_text["|"][a], self.a_text[","][a])
+        last = np.append(b_group[1:] != b_group[:-1], True)[: len(b)]
+        of_b = np.where(last, self.b_text[";"][b], self.b_text[","][b])
+        of_b = np.where(np.isin(b_ends, unit_ends), self.b_text["\n"][b], of_b)
+        text[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = of_b
+        written = iter("".join(text.tolist()).split("\n"))
+        self.groups += [next(written) if g else "" for g in good]
+        n_groups, n_links = (np.diff(np.searchsorted(x, unit_ends, "right"), prepend=0) for x in (borders, ends))
+        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links], 1)])
+        self.pairs = np.concatenate([self.pairs, a[in_a] * _PAIR_BASE + b[in_b]])
 
     def units(self, texts: list[str | None]) -> list[list[int]]:
         """Numbers of the units of each text; all are known afterwards."""
@@ -85,11 +103,23 @@ class Aligner:
         new = [*{u for units in split for u in units}.difference(self.known)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.characters += sum(map(len, new)) + 32 * len(new)
-        encoded = self.a.encode_batch_fast([" " + u for u in new], add_special_tokens=False)
-        for unit, a, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
-            self.align(unit, a.ids, b)
+        if new:
+            self.learn(new)
         return [[self.known[u] for u in units] for units in split]
 
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """For each text its counts (tokens of A and B, groups) and groups; and text number, pair and places of all links."""
+        units = self.units(texts)
+        groups = [[self.groups[u] for u in numbers] for numbers in units]
+        units = [numbers if all(g) else [] for numbers, g in zip(units, groups)]
+        of_text, flat = np.repeat(np.arange(len(texts)), [len(u) for u in units]), np.array([u for numbers in units for u in numbers], np.int64)
+        counts = np.zeros((len(texts), 3), np.int64)
+        np.add.at(counts, of_text, self.counts[flat, :3])
+        sizes, ends = self.counts[flat, 3], np.cumsum(self.counts[:, 3])
+        at = np.arange(sizes.sum()) + np.repeat(ends[flat] - np.cumsum(sizes), sizes)
+        linked, places = np.unique(np.repeat(of_text, sizes) * _PAIR_BASE**2 + self.pairs[at], return_counts=True)
+        return counts, [";".join(g) if u else "" for u, g in zip(units, groups)], linked // _PAIR_BASE**2, linked % _PAIR_BASE**2, places
+
 
 def _letters_of_bytes() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else the next from U+0100 on."""
@@ -99,9 +129,9 @@ def _letters_of_bytes() -> list[str]:
 
 
 def aligned_texts(texts: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """Align the tokens of each row of ``texts`` (text, copies).
+    """Align the tokens of each row of ``texts`` (text_no, text, copies).
 
-    Returns text_key (SHA-256 of the text), copies, n_a, n_b, n_groups,
+    Returns text_no, text_key (SHA-256 of the text), copies, n_a, n_b, n_groups,
     groups_sha256, and ``links``: each pair of ids whose tokens overlap, with the
     number of places in this text. A text whose tokens do not spell it out, or
     an empty one, has no tokens.
@@ -110,24 +140,17 @@ def aligned_texts(texts: DataFrame, byte_level_file: str, piece_file: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level_file, piece_file)
         for part in blocks(batches):
-            texts, rows, pairs, times = part.column("text").to_pylist(), [], [], []
-            for text, units in zip(texts, aligner.units(texts)):
-                groups = [aligner.groups[u] for u in units]
-                if not groups or None in groups:
-                    units, digest = [], ""
-                else:
-                    digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-                counts = np.array([aligner.counts[u] for u in units], np.int64).reshape(-1, 3).sum(0)
-                linked, n = np.unique(np.concatenate([np.zeros(0, np.int64), *(aligner.pairs[u] for u in units)]), return_counts=True)
-                rows.append((hashlib.sha256((text or "").encode()).digest(), *counts.tolist(), digest))
-                pairs.append(linked), times.append(n)
-            key, a, b, groups, digest = zip(*rows)
-            links = pa.StructArray.from_arrays([lists(pairs).flatten(), lists(times).flatten()], ["pair", "times"])
-            columns = [pa.array(key, pa.binary()), part.column("copies"), *(pa.array(c, pa.int64()) for c in (a, b, groups)), pa.array(digest, pa.string())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(lists(pairs).offsets, links)], ["text_key", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
-
-    kinds = "text_key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<pair: long, times: long>>"
-    return texts.select("text", "copies").mapInArrow(run, kinds)
+            texts = part.column("text").to_pylist()
+            counts, groups, of_text, pairs, places = aligner.align(texts)
+            offsets = pa.array(np.searchsorted(of_text, np.arange(len(texts) + 1)), pa.int32())
+            links = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(pairs), pa.array(places)], ["pair", "times"]))
+            keys = pa.array([hashlib.sha256(t.encode()).digest() for t in texts], pa.binary())
+            digests = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups])
+            yield pa.RecordBatch.from_arrays([part.column("text_no"), keys, part.column("copies"), *map(pa.array, counts.T), digests, links], names)
+
+    names = ["text_no", "text_key", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
+    kinds = "text_no long, text_key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<pair: long, times: long>>"
+    return texts.select("text_no", "text", "copies").mapInArrow(run, kinds)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -149,6 +172,21 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(of_b))
 
 
+def sums_over_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """(text_no, n_links, n_best, count_sum) of the texts that have links.
+
+    Most links are of frequent pairs. By what makes a pair frequent there are
+    fewer than 65,536 of them, so their counts go to every task, and only links
+    of rare pairs are shuffled.
+    """
+    links = aligned.select("text_no", F.explode("links").alias("link")).select("text_no", "link.pair", "link.times")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = F.broadcast(counts.where(F.col("count") * _FREQUENT > total))
+    counted = links.join(frequent, "pair").unionByName(links.join(frequent, "pair", "left_anti").join(counts, "pair"))
+    best = F.when(F.col("best"), F.col("times")).otherwise(0)
+    return counted.groupBy("text_no").agg(F.sum("times").alias("n_links"), F.sum(best).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum"))
+
+
 def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """How the two tokenizers' tokens of every text of ``docs`` (doc_id, text) fit together.
 
@@ -160,18 +198,13 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     an empty digest. Repeated rows each come back and count each time.
     """
     work = Workspace(docs.sparkSession, "aligned-documents")
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).groupBy("text").agg(F.count("*").alias("copies"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).groupBy("text").agg(F.count("*").alias("copies")).withColumn("text_no", F.monotonically_increasing_id())
     aligned = work.save(aligned_texts(texts, byte_level_file, piece_file), "aligned")
-    counts = work.save(pair_counts(aligned), "pairs")
-    links = aligned.select("text_key", F.explode("links").alias("link")).select("text_key", "link.pair", "link.times")
-    sums = links.join(counts, "pair").groupBy("text_key").agg(
-        F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum")
-    )
+    sums = sums_over_links(aligned, work.save(pair_counts(aligned), "pairs"))
+    own, summed = ["text_key", "n_a", "n_b", "n_groups"], ["n_links", "n_best", "count_sum"]
     zero = F.lit(0).cast("long")
-    measures = work.save(
-        aligned.drop("links", "copies").join(sums, "text_key", "left").select("text_key", "n_a", "n_b", "n_groups", *(F.coalesce(c, zero).alias(c) for c in ("n_links", "n_best", "count_sum")), "groups_sha256"),
-        "measures",
-    )
+    measures = aligned.join(sums, "text_no", "left").select(*own, *(F.coalesce(c, zero).alias(c) for c in summed), "groups_sha256")
+    measures = work.save(measures, "measures")
     work.drop("aligned", "pairs")
     keys = docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("text_key"))
     return keys.join(measures, "text_key").drop("text_key")
