@@ -9,6 +9,7 @@ rerun, or a retry after a stop, adds no record and no outbox row.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from parcelflow.operators.html_rows import extract_html_rows
 from parcelflow.session import scratch_path
 from parcelflow.sources import store
 from parcelflow.sources.tables import Tables
+from parcelflow.sources.versioned import VersionedTable
 
 RECORD_SCHEMA = StructType(
     [StructField("date", DateType())]
@@ -43,6 +45,8 @@ OUTBOX_KEYS = ("order_number", "event_note", "order_id")
 
 NEW_ITEMS_KEY = "DeliveryNotes:HasNewItems"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestStores:
@@ -78,6 +82,26 @@ def tracking_text_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sanitize_records(ops.pivot_detail_records(Tables(spark, data_dir).tracking_pages))
 
 
+def records_table(spark: SparkSession, stores: IngestStores) -> VersionedTable:
+    """The stored tracking records, one slice for each date."""
+    return VersionedTable(spark, stores.records, RECORD_SCHEMA)
+
+
+def merge_records(records: DataFrame, table: VersionedTable) -> dict[str, int]:
+    """Merge ``records`` with the stored ones of their dates, each distinct record once.
+
+    Returns, and logs, how many records these dates had (``existing_rows``) and
+    how many came to them (``new_rows``).
+    """
+    touched = [r.day or "none" for r in records.select(F.col("date").cast("string").alias("day")).distinct().collect()]
+    stored = table.slices()
+    existing = sum(stored.get(day, 0) for day in touched)
+    merged = records.select(*RECORD_SCHEMA.names).unionByName(table.read(touched)).distinct()
+    counts = {"existing_rows": existing, "new_rows": sum(table.replace(merged, F.col("date")).values()) - existing}
+    log.info("tracking records of %d dates: %s", len(touched), counts)
+    return counts
+
+
 def ingest_tracking_pages(
     spark: SparkSession, pages: DataFrame, orders: DataFrame, stores: IngestStores, report_date=None
 ) -> dict[str, int]:
@@ -88,10 +112,10 @@ def ingest_tracking_pages(
     records = ops.tracking_records(pages, orders)
     if report_date is not None:
         records = records.where(F.col("date") == F.lit(str(report_date)).cast("date"))
-    counts = store.merge_slices(spark, records, stores.records, "date", RECORD_SCHEMA)
-    everything = store.read_store(spark, stores.records, RECORD_SCHEMA)
-    appended = store.append_absent(spark, ops.outbox_rows(everything), stores.outbox, OUTBOX_KEYS, OUTBOX_SCHEMA)
-    if counts["new_rows"] > counts["existing_rows"]:
+    table = records_table(spark, stores)
+    counts = merge_records(records, table)
+    appended = store.append_absent(spark, ops.outbox_rows(table.read()), stores.outbox, OUTBOX_KEYS, OUTBOX_SCHEMA)
+    if counts["new_rows"]:
         store.set_setting(spark, stores.settings, NEW_ITEMS_KEY, "1")
     return {**counts, "outbox_appended": appended}
 
@@ -105,7 +129,7 @@ def tracking_page_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     t = Tables(spark, data_dir)
     stores = _fresh_stores(spark, store_root)
     ingest_tracking_pages(spark, t.tracking_pages, t.parcel_orders, stores)
-    return store.read_store(spark, stores.records, RECORD_SCHEMA).select(*ops.RECORD_COLUMNS)
+    return records_table(spark, stores).read().select(*ops.RECORD_COLUMNS)
 
 
 def tracking_records_daily_merge(
@@ -116,10 +140,9 @@ def tracking_records_daily_merge(
     stores = _fresh_stores(spark, store_root)
     records = ops.tracking_records(t.tracking_pages, t.parcel_orders)
     day = records.agg(F.max("date")).scalar() if report_date is None else F.lit(str(report_date)).cast("date")
-    day_records = records.where(F.col("date") == day)
-    store.merge_slices(spark, day_records, stores.records, "date", RECORD_SCHEMA)
-    stored = store.read_store(spark, stores.records, RECORD_SCHEMA)
-    return stored.where(F.col("date") == day).select(*ops.RECORD_COLUMNS)
+    table = records_table(spark, stores)
+    merge_records(records.where(F.col("date") == day), table)
+    return table.read().where(F.col("date") == day).select(*ops.RECORD_COLUMNS)
 
 
 def outbox_delivery_updates(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -139,25 +162,15 @@ def new_items_flag_update(spark: SparkSession, data_dir: str, store_root: str |
     return store.read_settings(spark, stores.settings)
 
 
-TIMECARD_PERIOD_COL = "period"
-
-
-def load_timecard_period(spark: SparkSession, export: DataFrame, store_path: str, period: str) -> None:
-    """Replace the store's slice of pay period ``period`` with the export's lines of that period.
+def load_timecard_period(export: DataFrame, table: VersionedTable, period: str) -> None:
+    """Replace the stored slice of pay period ``period`` with the export's lines of that period.
 
     A period is the first five characters of ``report_id``. Exact duplicate
     lines are kept once; other periods are untouched; an export without the
     period's lines leaves its slice empty.
     """
-    slice_rows = export.where(F.substring(F.col("report_id"), 1, 5) == period).dropDuplicates()
-    schema = StructType(list(export.schema.fields) + [StructField(TIMECARD_PERIOD_COL, StringType())])
-    store.replace_slice(spark, slice_rows, store_path, TIMECARD_PERIOD_COL, period, schema)
-
-
-def read_timecard_period(spark: SparkSession, store_path: str, export_schema: StructType, period: str) -> DataFrame:
-    """The stored lines of one pay period."""
-    schema = StructType(list(export_schema.fields) + [StructField(TIMECARD_PERIOD_COL, StringType())])
-    return store.read_store(spark, store_path, schema).where(F.col(TIMECARD_PERIOD_COL) == period)
+    of_line = F.substring("report_id", 1, 5)
+    table.replace(export.where(of_line == period).dropDuplicates(), of_line, clear=[period])
 
 
 def timecard_period_load(spark: SparkSession, data_dir: str, period: str | None = None, store_path: str | None = None) -> DataFrame:
@@ -165,8 +178,6 @@ def timecard_period_load(spark: SparkSession, data_dir: str, period: str | None
     hours = Tables(spark, data_dir).driver_hours
     if period is None:
         period = hours.agg(F.max(F.substring("report_id", 1, 5))).first()[0]
-    path = store_path or scratch_path(spark, "timecard-store")
-    load_timecard_period(spark, hours, path, period)
-    return read_timecard_period(spark, path, hours.schema, period).select(
-        "report_id", "last_name", "first_name", "date", "clock_in", "clock_out", "total_hours"
-    )
+    table = VersionedTable(spark, store_path or scratch_path(spark, "timecard-store"), hours.schema)
+    load_timecard_period(hours, table, period)
+    return table.read([period]).select("report_id", "last_name", "first_name", "date", "clock_in", "clock_out", "total_hours")
