@@ -45,6 +45,11 @@ def week_ending(d) -> Column:
     return F.next_day(F.date_sub(_col(d).cast("date"), 1), "SAT")
 
 
+def week_number(t) -> Column:
+    """Number of the payroll week, which starts on Sunday: the ISO week + 1, on a Sunday + 2."""
+    return F.weekofyear(_col(t)) + F.when(F.dayofweek(_col(t)) == 1, 2).otherwise(1)
+
+
 def add_business_days(start, n, holidays: Iterable[date | str] = (), horizon_days: int = 17) -> Column:
     """The ``n``-th Monday-to-Friday non-holiday after ``start`` (exclusive).
 

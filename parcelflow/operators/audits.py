@@ -202,6 +202,8 @@ def suppress_approved(errors: DataFrame, approvals: DataFrame) -> DataFrame:
 def review_group_column(review: ReviewRules = ReviewRules()) -> Column:
     """The review group of a row's hub (NULL for hubs no group reviews)."""
     pairs = [x for group, hubs in review.review_groups for hub in hubs for x in (F.lit(hub), F.lit(group))]
+    if not pairs:
+        return F.lit(None).cast("string")
     return F.try_element_at(F.create_map(*pairs), F.col("hub"))
 
 

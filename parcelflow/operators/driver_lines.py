@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.numbers import round_half_up, round_up, safe_ratio, short_decimal_text
-from parcelflow.functions.timefuncs import add_hours, floor_minute, hours_between, week_ending
+from parcelflow.functions.timefuncs import add_hours, floor_minute, hours_between, week_ending, week_number
 from parcelflow.operators.relational import pad_array
 from parcelflow.rules import PayRules, WorkforceRules
 
@@ -111,6 +111,7 @@ def timecard_flags(lines: DataFrame, period_start: Column, period_end: Column,
         "final_lunch_time": round_half_up(flt, 2),
         "line": F.row_number().over(_day_lines()),
         "week_ending": week_ending(F.col("date")),
+        "week_number": week_number(F.col("clock_in")),
         "day_of_week": F.dayofweek("clock_in"),
         "in_period": F.coalesce((F.col("date") >= period_start) & (F.col("date") <= period_end), F.lit(False)),
         "visible": F.coalesce(F.col("total_hours") > 0, F.lit(False)) | F.col("lunch_start").isNotNull(),
@@ -242,8 +243,12 @@ def detail_day(detail: DataFrame) -> DataFrame:
     )
 
 
-def _rate_map(pairs) -> Column:
-    return F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(float(v)))])
+def _looked_up(pairs, kind: str, *keys: Column) -> Column:
+    """The value that ``pairs`` list for the first of ``keys`` they have; NULL if none."""
+    if not pairs:
+        return F.lit(None).cast(kind)
+    listed = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+    return F.coalesce(*[F.try_element_at(listed, k) for k in keys]).cast(kind)
 
 
 def assign_pay_type(lines: DataFrame, day_detail: DataFrame, day_summary: DataFrame, codes: DataFrame,
@@ -259,8 +264,8 @@ def assign_pay_type(lines: DataFrame, day_detail: DataFrame, day_summary: DataFr
         codes, ["final_name", "week_ending"], "left"
     )
     df = df.withColumn("driver_code", F.coalesce("day_driver_code", "weekly_driver_code", "hub"))
-    rate = F.coalesce(F.try_element_at(_rate_map(pay.hub_stop_rates), F.substring("driver_code", 1, 3)), F.lit(0.0))
-    df = df.withColumn("rate_for_hub", rate)
+    rate = _looked_up(pay.hub_stop_rates, "double", F.substring("driver_code", 1, 3))
+    df = df.withColumn("rate_for_hub", F.coalesce(rate, F.lit(0.0)))
     ps = (F.col("rate_for_hub") > 0) & F.coalesce(F.col("department_no") == workforce.route_driver_department, F.lit(False))
     return df.withColumn("pay_type", F.when(ps, F.lit("PS")).otherwise(F.lit("PRODUCTIVITY")))
 
@@ -321,9 +326,9 @@ def piece_rate_pay(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
         + round_up(rate * 0.5, 2) * F.col("day_discounted_stops"),
         2,
     )
-    sup_map = _rate_map(pay.route_supplements)
     driver = Window.partitionBy("final_name")
-    df = lines.withColumn("_sup", F.try_element_at(sup_map, F.col("driver_code")))
+    code = F.col("driver_code")
+    df = lines.withColumn("_sup", _looked_up(pay.route_supplements, "double", code, F.substring(code, 1, 3)))
     df = df.withColumn("route_supplemental_pay", F.max("_sup").over(driver)).drop("_sup")
     bonus = F.when(F.col("full_stop_rate") > 1, F.coalesce(F.col("route_supplemental_pay"), F.lit(0.0))).otherwise(F.lit(0.0))
     return df.withColumn("total_production_pay", base + bonus)
@@ -581,31 +586,30 @@ def per_stop_earnings(lines: DataFrame) -> DataFrame:
     return df.withColumn("gross_earnings", F.when(F.col("pay_type") == "PS", gross).otherwise(F.lit(0.0)))
 
 
-def productivity_rate(lines: DataFrame, workforce: WorkforceRules = WorkforceRules(), pay: PayRules = PayRules()) -> DataFrame:
+def productivity_rate(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
     """Hourly productivity rate from the day's estimated stops per hour and the department's tiers.
 
-    The tier is the last one whose floor the estimate reaches; the rate is
-    the base rate plus the tier's cumulative increment (0 without a tier).
+    A department's tiers form one array, from which the line takes the tier
+    that holds its estimate; the upper end counts for the estimate in cents. The
+    rate is the base rate plus the tier's increment (0 without a tier).
     PRODUCTIVITY lines get the tier's earnings code.
     """
     sph = F.col("stops_per_hour_est_productivity")
-    dept = F.col("department_no")
 
-    def tier(floors) -> Column:
-        idx = F.lit(None).cast("int")
-        for i, lo in enumerate(floors):
-            idx = F.when(sph >= lo, F.lit(i)).otherwise(idx)
-        return idx
-
-    idx = F.when(dept == workforce.route_driver_department, tier(pay.route_tier_floors)).when(
-        dept == workforce.rover_department, tier(pay.rover_tier_floors)
-    )
-    cum = F.array(*[F.lit(float(x)) for x in pay.tier_cumulative])
-    df = lines.withColumn("_tier", idx)
-    df = df.withColumn("cumulative_increment", F.coalesce(F.try_element_at(cum, F.col("_tier") + 1), F.lit(0.0)))
+    def holds(tier: Column) -> Column:
+        return (sph >= tier["floor"]) & (tier["ceiling"].isNull() | (F.round(sph, 2) < tier["ceiling"]))
+
+    tier = F.lit(None).cast("struct<floor: double, ceiling: double, increment: double, earnings_code: int>")
+    for department in sorted({t.department for t in pay.tiers}):
+        own = [
+            F.struct(F.lit(float(t.floor)).alias("floor"), F.lit(t.ceiling).cast("double").alias("ceiling"), F.lit(float(t.increment)).alias("increment"), F.lit(t.earnings_code).cast("int").alias("earnings_code"))
+            for t in pay.tiers if t.department == department
+        ]
+        tier = F.when(F.col("department_no") == department, F.try_element_at(F.filter(F.array(*own), holds), F.lit(1))).otherwise(tier)
+    df = lines.withColumn("_tier", tier)
+    df = df.withColumn("cumulative_increment", F.coalesce("_tier.increment", F.lit(0.0)))
     df = df.withColumn("production_rate", F.col("base_rate") + F.col("cumulative_increment"))
-    code = F.when(F.col("pay_type") == "PRODUCTIVITY", F.col("_tier") + F.lit(pay.first_earnings_code))
-    return df.withColumn("earnings_code", code).drop("_tier")
+    return df.withColumn("earnings_code", F.when(F.col("pay_type") == "PRODUCTIVITY", F.col("_tier.earnings_code"))).drop("_tier")
 
 
 def productivity_earnings(lines: DataFrame) -> DataFrame:
@@ -825,14 +829,14 @@ def sort_labor(lines: DataFrame) -> DataFrame:
 
 
 def route_kpis(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
-    """Region, stops and parcels per day, stops per hour, cost per stop and a late-last-scan flag per line.
+    """Reported hub and region, stops and parcels per day, stops per hour, cost per stop and a late-last-scan flag per line.
 
     Needs :func:`sort_labor` columns. ``cost_per_stop_wo_other_jobs``
     leaves out the day's morning and evening sort costs and the per-stop
     pay of lines starting after the last scan.
     """
-    regions = F.create_map(*[x for k, v in pay.hub_regions for x in (F.lit(k), F.lit(v))])
-    df = lines.withColumn("region", F.try_element_at(regions, F.substring("driver_code", 1, 3)))
+    code = F.substring("driver_code", 1, 3)
+    df = lines.withColumn("reported_hub", _looked_up(pay.reported_hubs, "string", code)).withColumn("region", _looked_up(pay.hub_regions, "string", code))
     w = _day()
     df = df.withColumns({
         "spd": F.sum("combined_stops").over(w),

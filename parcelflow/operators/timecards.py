@@ -26,6 +26,21 @@ def with_final_name(hours: DataFrame, aliases: dict[str, str] | None = None) ->
     return hours.withColumn("final_name", name)
 
 
+def with_noted_aliases(lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """Replace ``final_name`` by the directory name that ``notes`` give it.
+
+    An alias for the line's hub comes before one for every hub; of several the
+    smallest id counts. Names match by letters, not by case or outer spaces.
+    """
+    known = notes.where(F.col("directory_name").isNotNull()).select(
+        F.upper(F.trim("name")).alias("final_name"), "hub", F.struct("id", F.upper(F.trim("directory_name")).alias("name")).alias("alias")
+    )
+    at_hub = known.where(F.col("hub").isNotNull()).groupBy("final_name", "hub").agg(F.min("alias").alias("_at_hub"))
+    anywhere = known.where(F.col("hub").isNull()).groupBy("final_name").agg(F.min("alias").alias("_anywhere"))
+    named = lines.join(at_hub, ["final_name", "hub"], "left").join(anywhere, "final_name", "left")
+    return named.withColumn("final_name", F.coalesce("_at_hub.name", "_anywhere.name", "final_name")).select(*lines.columns)
+
+
 def distinct_lines(hours: DataFrame) -> DataFrame:
     """Timecard lines with exact duplicate rows removed (repeated exports of one line)."""
     return hours.dropDuplicates()

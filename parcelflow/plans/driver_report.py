@@ -6,66 +6,140 @@ operators as the delivery refresh), and joins them per driver-day. Each
 function below returns one stage of the chain; ``calculated_driver_report``
 returns the whole line table.
 
-The pay period is ``PERIOD_DAYS`` days ending ``period_end`` (default: the
-newest timecard date). Scans are read from the day before the period, so
-the bound reaches the Parquet scan as a pushed filter. Building a report
-runs one job: the period's attributed scans are checkpointed, and every
-stage reads them from there.
+A pay period is named by the first five characters of its lines' ``report_id``;
+what follows them numbers the exports. A report takes all lines of its period,
+so pay weeks are whole as far as the period has them. Many periods can run in
+one plan: while it runs, people's names carry the period, so every window, join
+and sum by person stays inside one period. Scans are read, enriched and
+checkpointed only when a stage needs them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import cached_property
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import audits
+from parcelflow.operators import deliveries as dops
 from parcelflow.operators import driver_lines as dl
 from parcelflow.operators import payroll as pops
 from parcelflow.operators import timecards as tops
 from parcelflow.plans import payroll
-from parcelflow.plans.defaults import period_end_or_default
-from parcelflow.rules import DEFAULT_RULES, Rules
+from parcelflow.rules import Rules
 from parcelflow.session import checkpoint_root, scratch_path
 from parcelflow.sources import store
+from parcelflow.sources.delivery_rules import read_rules
 from parcelflow.sources.tables import Tables
-
-PERIOD_DAYS = 14
+from parcelflow.sources.versioned import VersionedTable
 
 LINE_ID = ("final_name", "date", "clock_in", "clock_out")
+_OF_PERIOD = "|"
+
+
+class PayPeriod(NamedTuple):
+    """Exports of one pay period's timecards, and the first and last date of their lines."""
+
+    code: str
+    report_ids: tuple[str, ...]
+    first: dt.date
+    last: dt.date
 
 
-def pay_period(spark: SparkSession, data_dir: str, period_end=None) -> tuple[Column, Column]:
-    """First and last date of the pay period."""
-    end = period_end_or_default(spark, data_dir, period_end)
-    return F.date_sub(end, PERIOD_DAYS - 1), end
+def pay_periods(hours: DataFrame, last_export_only: bool = False) -> list[PayPeriod]:
+    """All pay periods of ``hours`` in order: a few dozen a year, each with a few exports."""
+    exports: dict[str, list] = {}
+    for row in hours.groupBy("report_id").agg(F.min("date").alias("first"), F.max("date").alias("last")).collect():
+        exports.setdefault(row.report_id[:5], []).append(row)
+    periods = []
+    for code, rows in sorted(exports.items()):
+        chosen = [max(rows, key=lambda r: r.report_id)] if last_export_only else rows
+        periods.append(PayPeriod(code, tuple(sorted(r.report_id for r in chosen)), min(r.first for r in rows), max(r.last for r in rows)))
+    return periods
 
 
 class DriverReport:
-    """The stages of one driver-report run, built lazily on one set of inputs."""
+    """The stages of one driver-report run, built lazily on one set of inputs.
+
+    ``periods`` names the pay periods; without it the report covers the newest
+    one, or the newest that had begun by ``period_end``. With several,
+    ``final_name`` starts with the period's code; :func:`by_period` takes it off.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, period_end=None, aliases: dict[str, str] | None = None,
-                 rules: Rules = DEFAULT_RULES):
-        self.rules = rules
-        t = Tables(spark, data_dir)
-        self.start, self.end = pay_period(spark, data_dir, period_end)
-        in_period = (F.col("date") >= self.start) & (F.col("date") <= self.end)
-        hours = tops.distinct_lines(t.driver_hours.where(in_period))
-        lines = tops.resolve_employees(tops.with_final_name(hours, aliases), t.employee_directory, self.end, rules.workforce)
-        self.flagged = dl.timecard_flags(lines, self.start, self.end, rules.workforce, rules.pay)
-        attributed = payroll.attributed_payroll_rows(
-            spark, data_dir, self.end, rules=rules, since=F.date_sub(self.start, 1)
-        ).where((F.col("delivery_date") >= self.start) & (F.col("delivery_date") <= self.end))
-        # The enriched, attributed scans feed six branches (summary, detail, gaps, pickups,
-        # people, ladders). A reliable checkpoint in the shared checkpoint folder computes them
-        # once, survives lost executors, and keeps every later plan small.
-        checkpoint_root(spark)
-        self.attributed = attributed.checkpoint()
-        self.summary = pops.daily_delivery_summary(pops.summary_rows(self.attributed, rules.accounts, rules.services))
-        self.detail = pops.detail_extract_columns(payroll.rated_detail(self.attributed, rules))
-        self.people = tops.resolve_employees(
-            self.attributed.select(F.col("driver_name").alias("final_name")).distinct(), t.employee_directory, self.end,
-            rules.workforce,
-        )
+                 rules: Rules | None = None, periods: list[PayPeriod] | None = None):
+        self.spark, self.data_dir = spark, data_dir
+        self.rules = rules = rules or read_rules(spark, data_dir)
+        self.tables = t = Tables(spark, data_dir)
+        if periods is None:
+            known = pay_periods(t.driver_hours)
+            begun = [p for p in known if period_end is None or str(p.first) <= str(period_end)]
+            periods = begun[-1:] or known[:1]
+        self.periods, self.many = periods, len(periods) > 1
+        hours = tops.distinct_lines(t.driver_hours.where(F.col("report_id").isin([i for p in periods for i in p.report_ids])))
+        lines = tops.with_noted_aliases(tops.with_final_name(hours, aliases), t.driver_notes)
+        period = F.substring("report_id", 1, 5)
+        lines = lines.withColumn("final_name", self._of_period(period, F.col("final_name")))
+        lines = tops.resolve_employees(lines, self.directory, self._last_day(), rules.workforce)
+        first, last = (F.create_map(*[F.lit(x) for p in periods for x in (p.code, day(p))]) if periods else None for day in (lambda p: p.first, lambda p: p.last))
+        bounds = (F.lit(None).cast("date"),) * 2 if first is None else (F.try_element_at(first, period), F.try_element_at(last, period))
+        self.flagged = dl.timecard_flags(lines, *bounds, rules.workforce, rules.pay)
+
+    def _of_period(self, period: Column, name: Column) -> Column:
+        return F.concat(period, F.lit(_OF_PERIOD), name) if self.many else name
+
+    def _last_day(self) -> Column:
+        return F.lit(max((p.last for p in self.periods), default=None)).cast("date")
+
+    @cached_property
+    def directory(self) -> DataFrame:
+        """The directory rows that apply to each period, as one snapshot whose names carry the period."""
+        directory = self.tables.employee_directory
+        if not self.many:
+            return directory
+        snapshots = sorted(r.report_id for r in directory.select("report_id").distinct().collect())
+        lag = dt.timedelta(days=self.rules.workforce.snapshot_lag_days)
+        chosen = [(p.code, next((s for s in snapshots if s > p.last + lag), snapshots[-1] if snapshots else None)) for p in self.periods]
+        of_period = self.spark.createDataFrame(chosen, "period string, snapshot date")
+        rows = directory.join(F.broadcast(of_period), F.col("report_id") == F.col("snapshot"))
+        named = {c: self._of_period(F.col("period"), F.trim(c)) for c in ("last_name", "scan_name")}
+        return rows.withColumns({**named, "report_id": self._last_day()}).select(*directory.columns)
+
+    @cached_property
+    def attributed(self) -> DataFrame:
+        """Scans of the periods' days, each credited to its driver.
+
+        They feed six branches (summary, detail, gaps, pickups, people, ladders). A
+        reliable checkpoint in the shared checkpoint folder computes them once,
+        survives lost executors, and keeps every later plan small.
+        """
+        rules, since = self.rules, min((p.first for p in self.periods), default=None)
+        rows = pops.payroll_extract(payroll.delivery_rows(self.spark, self.data_dir, rules=rules, since=since), rules.accounts)
+        # A day that two periods share belongs to the later one.
+        days = {p.first + dt.timedelta(days=n): p.code for p in self.periods for n in range((p.last - p.first).days + 1)}
+        period_of_day = self.spark.createDataFrame([*days.items()], "delivery_date date, _period string")
+        rows = rows.join(F.broadcast(period_of_day), "delivery_date")
+        rows = rows.withColumn("assignee_name", self._of_period(F.col("_period"), F.col("assignee_name"))).drop("_period")
+        rows = dops.attribute_drivers(rows, self.directory, self._last_day(), rules.workforce)
+        rows = dops.stop_counts(pops.signature_deductions(rows, rules.accounts), rules.accounts, rules.services, rules.stops)
+        checkpoint_root(self.spark)
+        return rows.checkpoint()
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return pops.daily_delivery_summary(pops.summary_rows(self.attributed, self.rules.accounts, self.rules.services))
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return pops.detail_extract_columns(payroll.rated_detail(self.attributed, self.rules))
+
+    @cached_property
+    def people(self) -> DataFrame:
+        names = self.attributed.select(F.col("driver_name").alias("final_name")).distinct()
+        return tops.resolve_employees(names, self.directory, self._last_day(), self.rules.workforce)
 
     def scans(self) -> DataFrame:
         return self.attributed.select(
@@ -101,7 +175,7 @@ class DriverReport:
 
     def paid(self) -> DataFrame:
         df = dl.per_stop_earnings(dl.minimum_rate_top_up(dl.stops_per_hour(self.hours())))
-        df = dl.productivity_earnings(dl.productivity_rate(df, self.rules.workforce, self.rules.pay))
+        df = dl.productivity_earnings(dl.productivity_rate(df, self.rules.pay))
         return dl.overtime_costs(df)
 
     def kpis(self) -> DataFrame:
@@ -133,7 +207,7 @@ class DriverReport:
 def timecard_flags(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
     """Line, week and day numbers plus in-period, visible, in-scope and per-stop flags per timecard line."""
     return DriverReport(spark, data_dir, period_end).flagged.select(
-        "report_id", *LINE_ID, "line", "week_ending", "day_of_week", "department_no", "hub", "in_period", "visible",
+        "report_id", *LINE_ID, "line", "week_ending", "week_number", "day_of_week", "department_no", "hub", "in_period", "visible",
         "in_scope", "per_stop_driver", "paid_hours", "final_lunch_time",
     )
 
@@ -302,7 +376,7 @@ def sort_labor_hours(spark: SparkSession, data_dir: str, period_end=None) -> Dat
 def route_kpis(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
     """Hub region, stops and parcels per day, stops per hour, cost per stop and a late-last-scan flag per line."""
     return DriverReport(spark, data_dir, period_end).kpis().select(
-        *LINE_ID, "driver_code", "region", "spd", "ppd", "sph", "cost_per_stop", "cost_per_stop_wo_other_jobs",
+        *LINE_ID, "driver_code", "reported_hub", "region", "spd", "ppd", "sph", "cost_per_stop", "cost_per_stop_wo_other_jobs",
         "pod_difference_to_show",
     )
 
@@ -327,7 +401,10 @@ def stops_without_hours(spark: SparkSession, data_dir: str, period_end=None) ->
 
 def calculated_driver_report(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
     """The full driver report: one row per consolidated timecard line with hours, pay, KPIs and audits."""
-    df = DriverReport(spark, data_dir, period_end).report()
+    return _report_columns(DriverReport(spark, data_dir, period_end).report())
+
+
+def _report_columns(df: DataFrame) -> DataFrame:
     drop = [c for c in df.columns if c.startswith("sdd_first_pod_") or c.startswith("sdd_last_pod_")]
     df = df.drop(*drop, "detail_times")
     return df.select(
@@ -337,6 +414,47 @@ def calculated_driver_report(spark: SparkSession, data_dir: str, period_end=None
     )
 
 
+def by_period(report: DriverReport) -> DataFrame:
+    """The report lines of one or many periods with ``period`` and its newest ``report_id``, names as usual."""
+    df = _report_columns(report.report())
+    period = F.lit(report.periods[0].code) if len(report.periods) == 1 else None
+    if report.many:
+        period = F.substring_index("final_name", _OF_PERIOD, 1)
+        df = df.withColumns({"_period": period, "final_name": F.substring(F.col("final_name"), F.length(period) + 2, F.length("final_name"))})
+        period = F.col("_period")
+    newest = F.create_map(*[F.lit(x) for p in report.periods for x in (p.code, p.report_ids[-1])])
+    own = [c for c in df.columns if c not in ("_period", "report_id")]
+    return df.select(period.alias("period"), F.try_element_at(newest, period).alias("report_id"), *own)
+
+
+def store_reports(spark: SparkSession, data_dir: str, path: str, codes: list[str] | None = None, rules: Rules | None = None) -> VersionedTable | None:
+    """Write the driver reports of the pay periods ``codes`` (default: all) into the store at ``path``.
+
+    Each takes its period's newest export. All periods run as one plan and
+    replace their own slices at once; other periods, and all of them if the run
+    stops, keep their rows. Returns the store, or None without any timecards.
+    """
+    periods = [p for p in pay_periods(Tables(spark, data_dir).driver_hours, last_export_only=True) if codes is None or p.code in codes]
+    if not periods:
+        return None
+    rows = by_period(DriverReport(spark, data_dir, rules=rules, periods=periods))
+    table = VersionedTable(spark, path, rows.schema)
+    table.replace(rows, F.col("period"), clear=[p.code for p in periods])
+    return table
+
+
+def driver_report_backfill(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build every pay period's driver report in one store; returns lines, days and paid hours per period and person."""
+    table = store_reports(spark, data_dir, path or scratch_path(spark, "driver-reports"))
+    kinds = "period string, name string, report_id string, lines long, days long, paid_hours double, first_date date, last_date date"
+    if table is None:
+        return spark.createDataFrame([], kinds)
+    return table.read().groupBy("period", F.col("final_name").alias("name")).agg(
+        F.max("report_id").alias("report_id"), F.count("*").alias("lines"), F.count_distinct("date").alias("days"),
+        F.sum(F.col("paid_hours").cast("decimal(30,6)")).cast("double").alias("paid_hours"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+    )
+
+
 def end_of_shift_audit(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
     """Idle time after the last activity and a proposed clock-out for route drivers."""
     return DriverReport(spark, data_dir, period_end).audited().select(
@@ -350,26 +468,28 @@ def driver_error_report(spark: SparkSession, data_dir: str, period_end=None) ->
     return DriverReport(spark, data_dir, period_end).errors()
 
 
-def review_group_routing(spark: SparkSession, data_dir: str, period_end=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each error row's review group by its hub (NULL where no group reviews the hub)."""
-    errors = DriverReport(spark, data_dir, period_end, rules=rules).errors()
-    return errors.select("name", "hub", "date", "clock_in", audits.review_group_column(rules.review).alias("review_group"))
+def review_group_routing(spark: SparkSession, data_dir: str, period_end=None, rules: Rules | None = None) -> DataFrame:
+    """Each error row's review group by its hub; rows of hubs that no group reviews go nowhere."""
+    report = DriverReport(spark, data_dir, period_end, rules=rules)
+    group = audits.review_group_column(report.rules.review).alias("review_group")
+    return report.errors().select("name", "hub", "date", "clock_in", group).where("review_group is not null")
 
 
 def review_export(spark: SparkSession, data_dir: str, period_end=None, approvals: DataFrame | None = None,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+                  rules: Rules | None = None) -> DataFrame:
     """Review rows of the errors not already approved, as text, with their review group."""
-    errors = DriverReport(spark, data_dir, period_end, rules=rules).errors()
+    report = DriverReport(spark, data_dir, period_end, rules=rules)
+    errors = report.errors()
     if approvals is not None:
         errors = audits.suppress_approved(errors, approvals)
-    return audits.review_export(errors, rules.review)
+    return audits.review_export(errors, report.rules.review)
 
 
 BREAK_COLUMNS = ("final_name", "date", "first_pod_before_break", "first_pod_after_break", "break_diff", "lunch_pod_count")
 
 
 def refresh_driver_tables(spark: SparkSession, data_dir: str, out_root: str, period_end=None, reviewed: DataFrame | None = None,
-                          approvals_path: str | None = None, as_of=None, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+                          approvals_path: str | None = None, as_of=None, rules: Rules | None = None) -> dict[str, int]:
     """Write the break table, driver report, error report, approvals and review export under ``out_root``.
 
     ``reviewed`` holds review rows returned by reviewers; approved ones are
@@ -393,7 +513,7 @@ def refresh_driver_tables(spark: SparkSession, data_dir: str, out_root: str, per
     history = audits.latest_approvals(spark.read.parquet(approvals_path)) if store.path_exists(spark, approvals_path) else None
     current = errors if history is None else audits.suppress_approved(errors, history)
     current.write.mode("overwrite").parquet(f"{root}/current_driver_errors")
-    audits.review_export(spark.read.parquet(f"{root}/current_driver_errors"), rules.review).write.mode("overwrite").parquet(
+    audits.review_export(spark.read.parquet(f"{root}/current_driver_errors"), r.rules.review).write.mode("overwrite").parquet(
         f"{root}/review_export"
     )
     names = ("break_pods", "calculated_driver_data", "current_driver_errors", "review_export")
@@ -404,7 +524,7 @@ def refresh_driver_tables(spark: SparkSession, data_dir: str, out_root: str, per
 
 
 def driver_data_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None, period_end=None,
-                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+                        rules: Rules | None = None) -> DataFrame:
     """Run the driver refresh into ``out_root`` (a new folder when None) and return the table row counts."""
     root = out_root or scratch_path(spark, "driver-refresh")
     counts = refresh_driver_tables(spark, data_dir, root, period_end, rules=rules)

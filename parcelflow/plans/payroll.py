@@ -29,17 +29,16 @@ def delivery_rows(spark: SparkSession, data_dir: str, as_of=None, months: int =
     """Countable scans of the horizon, enriched, with on-time, package class and sort hub columns.
 
     The horizon starts ``months`` calendar months before ``as_of`` (default:
-    the newest scan date), or at ``since`` when given; the bound reaches the
-    Parquet scan as a pushed filter.
+    the newest scan date), or before ``since`` when given; the bound reaches the
+    Parquet scan as a pushed filter. Scans are chosen and attempts numbered over
+    the whole horizon; only then does ``since`` leave out earlier days.
     """
     t = Tables(spark, data_dir)
-    if since is None:
-        end = latest_scan_date(spark, data_dir) if as_of is None else as_date(as_of)
-        start = F.add_months(end, -months)
-    else:
-        start = as_date(since)
-    pods = t.pods.where(F.col("pod_datetime") >= start.cast("timestamp_ntz"))
+    end = as_date(since if since is not None else as_of) if since is not None or as_of is not None else latest_scan_date(spark, data_dir)
+    pods = t.pods.where(F.col("pod_datetime") >= F.add_months(end, -months).cast("timestamp_ntz"))
     countable = ontime.attempt_numbers(dops.countable_pods(pods))
+    if since is not None:
+        countable = countable.where(F.col("delivery_date") >= as_date(since))
     rows = enrichment.enrich_deliveries(
         countable, t.parcel_orders, t.shipper_accounts, t.order_jobs, t.order_pieces,
         t.order_fees, t.order_events, t.zip_codes, t.territories,

@@ -21,6 +21,10 @@ TABLE_NAMES = (
     "driver_hours",
     "employee_directory",
     "tracking_pages",
+    "delivery_rules",
+    "audited_lines",
+    "reviewed_errors",
+    "driver_notes",
 )
 
 

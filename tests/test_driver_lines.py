@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators import driver_lines as dl
+from parcelflow.rules import PayRules, Tier
 
 
 def ts(h: int, m: int = 0, day: int = 5) -> dt.datetime:
@@ -79,9 +80,18 @@ def test_productivity_tiers_by_department(spark):
     schema = "department_no string, pay_type string, stops_per_hour_est_productivity double, base_rate double"
     rows = [("55", "PRODUCTIVITY", 9.5, 20.0), ("20", "PRODUCTIVITY", 9.5, 20.0), ("10", "PRODUCTIVITY", 9.5, 20.0),
             ("55", "PS", 45.0, 20.0), ("55", "PRODUCTIVITY", 0.0, 20.0)]
-    got = [(r["production_rate"], r["earnings_code"])
-           for r in dl.productivity_rate(spark.createDataFrame(rows, schema)).collect()]
-    assert got == [(22.0, 102), (24.0, 103), (20.0, None), (64.0, None), (20.0, 101)]
+    pay = PayRules(tiers=(
+        Tier("55", 0, 8, 0, 101), Tier("55", 8, 40, 2, 102), Tier("55", 40, None, 44, 118),
+        Tier("20", 0, 6, 0, 101), Tier("20", 6, 8, 2, 102), Tier("20", 8, None, 4, 103),
+    ))
+
+    def rates(pay):
+        return [(r["production_rate"], r["earnings_code"]) for r in dl.productivity_rate(spark.createDataFrame(rows, schema), pay).collect()]
+
+    assert rates(pay) == [(22.0, 102), (24.0, 103), (20.0, None), (64.0, None), (20.0, 101)]
+    # Another row in the table of tiers changes the rate.
+    changed = PayRules(tiers=(Tier("55", 0, 9.5, 1, 7), Tier("55", 9.5, None, 3.25, 8)))
+    assert rates(changed) == [(23.25, 8), (20.0, None), (20.0, None), (23.25, None), (21.0, 7)]
 
 
 def test_off_clock_depth_and_message(spark):
