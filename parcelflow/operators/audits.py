@@ -112,7 +112,11 @@ def error_report(lines: DataFrame, missing: DataFrame) -> DataFrame:
         F.col("sdd_last_pod_2").alias("second_last_pod"), F.col("sdd_last_pod_1").alias("last_pod"),
         "pod_errors", F.lit(None).cast("string").alias("end_of_shift_protocol"),
     )
-    rows = active.unionByName(extra)
+    return with_relevant_times(active.unionByName(extra))
+
+
+def with_relevant_times(rows: DataFrame) -> DataFrame:
+    """Rows of the 21 error columns that have a message, without the times that their messages are not about."""
     any_error = F.lit(False)
     for c in MESSAGE_COLUMNS:
         any_error = any_error | F.col(c).isNotNull()
@@ -127,6 +131,37 @@ def error_report(lines: DataFrame, missing: DataFrame) -> DataFrame:
     return rows.select(*ERROR_COLUMNS)
 
 
+def with_typed_stamps(reviewed: DataFrame) -> DataFrame:
+    """Clock and lunch times of review rows as timestamps, and ``readable``: no other text stands in any of them.
+
+    Missing texts (NULL or empty) are missing times.
+    """
+    times = ("clock_in", "clock_out", "lunch_start", "lunch_end")
+    typed = {c: F.when(F.col(c).rlike(r"\A\d\d/\d\d/\d{4} \d\d:\d\d\z"), F.try_to_timestamp(c, F.lit(STAMP))).cast("timestamp_ntz") for c in times}
+    readable = F.lit(True)
+    for c, time in typed.items():
+        readable = readable & ((F.coalesce(F.col(c), F.lit("")) == "") | time.isNotNull())
+    return reviewed.withColumns({**typed, "readable": readable})
+
+
+def without_approved(errors: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Errors that no row of ``approvals`` equals, and those whose message asks for a fix.
+
+    They are equal in name (in any case), route and clock and lunch times, the
+    errors' times cut to the minute; missing values equal each other.
+    """
+    fix = F.lit(False)
+    for c in ("clock_in_clock_out_errors", "lunch_errors", "end_of_shift_protocol"):
+        fix = fix | F.coalesce(F.lower(c).contains("fix"), F.lit(False))
+    blank = F.lit("")
+    own = {"name": F.upper("name"), "route": F.coalesce("route", blank), **{c: floor_minute(F.col(c)) for c in SHIFT_IDENTITY[2:]}}
+    known = approvals.select(F.upper("name").alias("_name"), F.coalesce("route", blank).alias("_route"), *(F.col(c).alias(f"_{c}") for c in SHIFT_IDENTITY[2:])).distinct()
+    same = ~fix
+    for c, value in own.items():
+        same = same & value.eqNullSafe(F.col(f"_{c}"))
+    return errors.join(known, same, "left_anti")
+
+
 def _parse_stamp(c: str) -> Column:
     return F.try_to_timestamp(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit(STAMP)).cast("timestamp_ntz")
 
@@ -207,6 +242,25 @@ def review_group_column(review: ReviewRules = ReviewRules()) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.col("hub"))
 
 
+def for_review_groups(errors: DataFrame, review: ReviewRules) -> DataFrame:
+    """One row per error and group that reviews its hub; errors of other hubs go nowhere.
+
+    Names are in title case, dates and times text, missing texts and times
+    blank; hours stay numbers.
+    """
+    pairs = sorted({(hub, group) for group, hubs in review.review_groups for hub in hubs})
+    groups = errors.sparkSession.createDataFrame(pairs, "hub string, review_group string")
+    text = {
+        "name": title_case(F.col("name")),
+        "date": F.date_format("date", "yyyy-MM-dd"),
+        **{c: F.date_format(c, STAMP) for c in ("clock_in", "clock_out", "lunch_start", "lunch_end")},
+        **{c: F.date_format(c, CLOCK) for c in POD_COLUMNS},
+    }
+    hours = ("reg_hours", "ot_hours", "dt_hours")
+    columns = [F.col(c) if c in hours else F.coalesce(text.get(c, F.col(c)), F.lit("")).alias(c) for c in ERROR_COLUMNS]
+    return errors.join(F.broadcast(groups), "hub").select("review_group", F.lit(False).alias("approved"), *columns)
+
+
 def review_export(errors: DataFrame, review: ReviewRules = ReviewRules()) -> DataFrame:
     """Text rows for reviewers: approval reset, title-case names, formatted times, blanks for NULLs, review group."""
     text = {

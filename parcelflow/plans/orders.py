@@ -94,6 +94,46 @@ def order_milestone_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overdue_orders(spark: SparkSession, data_dir: str, as_of: str = "2026-01-16 18:00:00", latest: int | None = None) -> DataFrame:
+    """Orders past their due day and still open at ``as_of`` (UTC), once for each terminal, with status and days late.
+
+    Only orders and events up to then count, by when they happened, not by when
+    they were logged. Days end in Pacific time; the due day is the stored date.
+    ``latest`` returns that many rows only, those due last first.
+    """
+    t, now = Tables(spark, data_dir), F.lit(as_of).cast("timestamp_ntz")
+    today = F.to_date(to_local_time(now, PACIFIC))
+    late = t.parcel_orders.where((F.col("order_date") <= now) & (F.to_date("due_date") < today))
+    ids = late.select(F.col("id").alias("order_id"))
+    events = t.order_events.where(F.col("event_timestamp") <= now).join(ids, "order_id", "left_semi")
+    status = ops.order_status(late, ops.order_milestones(events)).where(~F.col("status").isin("Delivered", "Returned to Sender", "Deleted"))
+    jobs = t.order_jobs.where("job_type = 'D'").select("order_id", "zip").join(ids, "order_id", "left_semi")
+    terminals = ops.resolve_territory(jobs, t.zip_codes, t.territories).select("order_id", "terminal_name").distinct()
+    accounts = t.shipper_accounts.select(F.col("id").alias("customer_id"), "account_number")
+    rows = late.withColumnRenamed("id", "order_id").join(status, "order_id").join(terminals, "order_id", "left").join(accounts, "customer_id", "left")
+    rows = rows.select(
+        "order_id", F.coalesce("terminal_name", F.lit("Missing Terminal")).alias("terminal_name"), "order_number", "account_number",
+        F.to_date("due_date").alias("due_day"), F.date_diff(today, F.to_date("due_date")).alias("days_late"), "status",
+    )
+    return rows if latest is None else rows.orderBy(F.desc("due_day"), "order_id", "terminal_name").limit(latest)
+
+
+def account_revenue_by_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Orders, billable orders and their newest charged fees per shipper account and Pacific month."""
+    t = Tables(spark, data_dir)
+    billable = ops.classify_packages(t.parcel_orders, t.shipper_accounts, t.order_fees, rules.accounts).where("package_financial = 1")
+    fees = ["amount_charged", "service_fee", "fuel_fee"]
+    charged = billable.select("order_id", F.lit(1).alias("billable")).join(ops.latest_fees(t.order_fees).select("order_id", *fees), "order_id", "left")
+    month = F.trunc(to_local_time(F.col("order_date"), PACIFIC).cast("date"), "month")
+    orders = t.parcel_orders.select(F.col("id").alias("order_id"), "customer_id", month.alias("month"))
+    sums = orders.join(charged, "order_id", "left").groupBy("customer_id", "month").agg(
+        F.count("*").alias("orders"), F.count("billable").alias("billable_orders"),
+        *(F.coalesce(F.sum(F.col(c).cast("decimal(30,6)")).cast("double"), F.lit(0.0)).alias(c) for c in fees),
+    )
+    accounts = t.shipper_accounts.select(F.col("id").alias("customer_id"), "account_number", "customer_name")
+    return sums.join(accounts, "customer_id", "left").select("customer_id", "month", "account_number", "customer_name", "orders", "billable_orders", *fees)
+
+
 def order_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The fifty-column order report over every order, job pair and piece."""
     t = Tables(spark, data_dir)

@@ -2,14 +2,14 @@
 
 The refresh reads the scans of the rolling horizon once, enriches them and
 derives every output from that one plan. ``delivery_data_refresh`` writes
-the five tables, each replaced as a whole through a staged write, into an
-output folder; the other functions return one output each for ad-hoc use.
+the five tables, each replaced as a whole, into an output folder; the other functions return one output each for ad-hoc use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelflow.operators import deliveries as dops
 from parcelflow.operators import enrichment, ontime
@@ -20,8 +20,16 @@ from parcelflow.rules import DEFAULT_RULES, Rules
 from parcelflow.session import scratch_path
 from parcelflow.sources import store
 from parcelflow.sources.tables import Tables
+from parcelflow.sources.versioned import VersionedTable, replace_table
 
 REFRESH_MONTHS = 6
+SUMMARY = {
+    "driver_name": "string", "driver_code": "string", "delivery_date": "date", "packages": "long", "stops": "long",
+    "service_amount": "double", "amount_charged": "double", "signature_time_deduction": "double",
+    "signature_time_deductions_taken": "long", "on_time": "double",
+    **{f"first_pod_{i}": "timestamp_ntz" for i in range(1, ops.LADDER_SIZE + 1)},
+    **{f"last_pod_{i}": "timestamp_ntz" for i in range(ops.LADDER_SIZE, 0, -1)},
+}
 
 
 def delivery_rows(spark: SparkSession, data_dir: str, as_of=None, months: int = REFRESH_MONTHS,
@@ -101,10 +109,7 @@ def rated_detail(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def _detail(spark: SparkSession, data_dir: str, period_end, as_of, rules: Rules) -> DataFrame:
-    rows = dops.detail_rows(attributed_payroll_rows(spark, data_dir, period_end, as_of, rules), rules.accounts, rules.services)
-    rows = dops.final_stop_counts(rows, rules.accounts, rules.stops)
-    rows = dops.consolidate_stops(rows, rules.accounts, rules.stops)
-    return ops.rate_stops(rows, rules.accounts, rules.services)
+    return rated_detail(attributed_payroll_rows(spark, data_dir, period_end, as_of, rules), rules)
 
 
 def stop_rates(spark: SparkSession, data_dir: str, period_end=None, as_of=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -141,39 +146,72 @@ def refresh_delivery_tables(spark: SparkSession, data_dir: str, out_root: str, p
                             rules: Rules = DEFAULT_RULES) -> dict[str, int]:
     """Write the payroll, OTP, summary, pickup-account and detail tables under ``out_root``.
 
-    The enriched horizon is written once to a staging folder of this run
-    and every table is derived from it, so the expensive joins run once and
-    the lineage of each output starts at that checkpoint. Each table is
-    replaced whole. Returns the row count of each table.
+    The enriched horizon is written once to a staging folder of this run, and
+    the attributed scans once more, so the expensive joins run once and the
+    lineage of each output starts there. Each table is replaced whole, as one
+    version that readers of :class:`VersionedTable` follow; a stopped run leaves
+    the old one. Returns the row count of each table.
     """
-    base = delivery_rows(spark, data_dir, as_of, rules=rules)
-    staged, staging = store.stage(spark, base, f"{out_root.rstrip('/')}/enriched")
-    t = Tables(spark, data_dir)
-    end = period_end_or_default(spark, data_dir, period_end)
+    root = out_root.rstrip("/")
+    staged, staging = store.stage(spark, delivery_rows(spark, data_dir, as_of, rules=rules), f"{root}/enriched")
     payroll = ops.payroll_extract(staged, rules.accounts)
-    attributed = dops.attribute_drivers(payroll, t.employee_directory, end, rules.workforce)
-    attributed = dops.stop_counts(ops.signature_deductions(attributed, rules.accounts), rules.accounts, rules.services, rules.stops)
-    detail = dops.detail_rows(attributed, rules.accounts, rules.services)
-    detail = ops.rate_stops(
-        dops.consolidate_stops(dops.final_stop_counts(detail, rules.accounts, rules.stops), rules.accounts, rules.stops),
-        rules.accounts, rules.services,
-    )
+    end = period_end_or_default(spark, data_dir, period_end)
     outputs = {
         "payroll_delivery_data": payroll.select("id", *ops.PAYROLL_COLUMNS),
         "otp_data": ops.otp_extract(staged, rules.accounts).select("id", *ops.OTP_COLUMNS),
-        "summarized_delivery_data": ops.daily_delivery_summary(ops.summary_rows(attributed, rules.accounts, rules.services)),
-        "other_delivery_data": ops.pickup_extract(attributed, rules.accounts).select("id", *ops.PICKUP_COLUMNS),
-        "detailed_delivery_data": ops.detail_extract_columns(detail),
     }
-    counts = {}
-    for name, df in outputs.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+    counts = {name: replace_table(df, f"{root}/{name}")[1] for name, df in outputs.items()}
+    counts |= write_driver_tables(payroll, Tables(spark, data_dir).employee_directory, end, root, rules)
     store.remove_own(spark, staging)
     return counts
 
 
+def write_driver_tables(payroll: DataFrame, directory: DataFrame, end, root: str, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Write the summary, pickup-account and detail tables of the payroll rows under ``root``; returns their row counts.
+
+    Deductions and stops look at these rows only, so the first scan has none before it.
+    """
+    attributed = dops.attribute_drivers(payroll, directory, end, rules.workforce)
+    attributed = dops.stop_counts(ops.signature_deductions(attributed, rules.accounts), rules.accounts, rules.services, rules.stops)
+    attributed, staging = store.stage(payroll.sparkSession, attributed, f"{root}/attributed")
+    summary = ops.daily_delivery_summary(ops.summary_rows(attributed, rules.accounts, rules.services))
+    outputs = {
+        "summarized_delivery_data": summary.select(*SUMMARY),
+        "other_delivery_data": ops.pickup_extract(attributed, rules.accounts).select("id", *ops.PICKUP_COLUMNS),
+        "detailed_delivery_data": ops.detail_extract_columns(rated_detail(attributed, rules)),
+    }
+    counts = {name: replace_table(df, f"{root}/{name}")[1] for name, df in outputs.items()}
+    store.remove_own(payroll.sparkSession, staging)
+    return counts
+
+
+def store_payroll(spark: SparkSession, data_dir: str, root: str, rules: Rules = DEFAULT_RULES) -> VersionedTable:
+    """Store the full payroll table under ``root``, with all that later summaries need of it."""
+    rows = ops.payroll_extract(delivery_rows(spark, data_dir, rules=rules), rules.accounts)
+    table = VersionedTable(spark, f"{root}/payroll_rows", rows.schema)
+    table.replace_all(rows)
+    return table
+
+
+def refresh_from_stored(payroll: VersionedTable, directory: DataFrame, start: str, end: str, root: str, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Rebuild the summary, pickup and detail tables of a period from the stored payroll table alone.
+
+    ``start`` and ``end`` are local times, both included. What orders, scans and
+    fees say since the payroll table was stored changes nothing.
+    """
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in (start, end))
+    rows = payroll.read().where((F.col("delivery_time") >= first) & (F.col("delivery_time") <= last))
+    return write_driver_tables(rows, directory, F.to_date(last), root, rules)
+
+
+def stored_delivery_refresh(spark: SparkSession, data_dir: str, start: str = "2026-01-12 00:00:00", end: str = "2026-01-18 23:59:59",
+                            root: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store the payroll table, rebuild a period's tables from it, and return the period's daily summary."""
+    root = root or scratch_path(spark, "stored-delivery")
+    refresh_from_stored(store_payroll(spark, data_dir, root, rules), Tables(spark, data_dir).employee_directory, start, end, root, rules)
+    return VersionedTable(spark, f"{root}/summarized_delivery_data", StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in SUMMARY.items()))).read()
+
+
 def delivery_data_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None, period_end=None, as_of=None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the delivery refresh into ``out_root`` (a new folder when None) and return the table row counts."""
