@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.names import name_key
+from parcelflow.functions.timefuncs import local_zone, to_local_time
 from parcelflow.operators.orders import latest_fees, order_milestones, resolve_territory
+from parcelflow.rules import ZoneRules
 from parcelflow.operators.relational import pick_per_key
 
 JOB_COLUMNS = ("name", "address_one", "address_two", "city", "state", "zip", "phone")
@@ -58,6 +60,7 @@ def enrich_deliveries(
     events: DataFrame,
     zip_codes: DataFrame,
     territories: DataFrame,
+    zones: ZoneRules = ZoneRules(),
 ) -> DataFrame:
     """Countable scans of known orders, one row per delivery job of the order.
 
@@ -65,7 +68,7 @@ def enrich_deliveries(
     and zone of the delivery ZIP, the newest charged fees and the first
     sort, hub, out-for-delivery and attempt times. Scans whose order is
     unknown are dropped; orders without a delivery job keep one row with
-    NULL job columns.
+    NULL job columns. All times are wall-clock times at the delivery address.
     """
     o = orders.select(
         F.col("id").alias("order_id"), "customer_id", "service_name", "order_date", "due_date", "pod_name",
@@ -86,6 +89,15 @@ def enrich_deliveries(
         .join(delivery_milestones(events), "order_id", "left")
         .join(a, "customer_id", "left")
     )
-    return rows.withColumn("driver", name_key(F.col("assignee_name"))).withColumn(
+    return with_local_times(rows, zones).withColumn("driver", name_key(F.col("assignee_name"))).withColumn(
         "packages", F.coalesce(F.col("packages"), F.lit(0))
     )
+
+
+def with_local_times(rows: DataFrame, zones: ZoneRules = ZoneRules()) -> DataFrame:
+    """Move order, milestone and delivery times from UTC to the delivery address's ``time_zone``."""
+    rows = rows.withColumn("time_zone", local_zone("delivery_zip", F.upper("delivery_state"), zones.mountain_zips))
+    times = ("order_date", "sort_scan_time", "hub_arrival_time", "out_for_delivery_time", "attempted_time")
+    local = {c: to_local_time(c, F.col("time_zone")) for c in times}
+    delivered = to_local_time("pod_datetime", F.col("time_zone"))
+    return rows.withColumns({**local, "delivery_time": delivered, "delivery_date": F.to_date(delivered)})

@@ -1,6 +1,6 @@
 """On-time rules: possession date, allowed transit days, business-day due date and the on-time flag.
 
-All four are row-level column expressions over enriched delivery rows
+Times are local to the delivery address, as enrichment leaves them. All four are row-level column expressions over enriched delivery rows
 (plus one window over the scans of an order for the attempt number), so
 they run inside the same stage as the enrichment joins.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.timefuncs import PACIFIC, add_business_days, to_local_time
+from parcelflow.functions.timefuncs import add_business_days
 from parcelflow.operators.relational import filter_membership
 from parcelflow.rules import AccountRules, CalendarRules, TransitRules
 
@@ -27,8 +27,7 @@ def _terminal_in(values) -> Column:
     return filter_membership(F.trim(F.col("terminal_name")), values)
 
 
-def possession_date(df: DataFrame, accounts: AccountRules = AccountRules(), transit: TransitRules = TransitRules(),
-                    zone: str = PACIFIC) -> DataFrame:
+def possession_date(df: DataFrame, accounts: AccountRules = AccountRules(), transit: TransitRules = TransitRules()) -> DataFrame:
     """Add ``possession_date``: the local date the carrier took the parcel.
 
     First match wins: order-date accounts use the order date; without any
@@ -39,10 +38,10 @@ def possession_date(df: DataFrame, accounts: AccountRules = AccountRules(), tran
     evening window keeps the hub date; a hub arrival gives the day before it; else
     the day before out-for-delivery.
     """
-    sort_t = to_local_time(F.col("sort_scan_time"), zone)
-    hub_t = to_local_time(F.col("hub_arrival_time"), zone)
-    ofd_t = to_local_time(F.col("out_for_delivery_time"), zone)
-    order_t = to_local_time(F.col("order_date"), zone)
+    sort_t = F.col("sort_scan_time")
+    hub_t = F.col("hub_arrival_time")
+    ofd_t = F.col("out_for_delivery_time")
+    order_t = F.col("order_date")
     remote = _terminal_in(transit.remote_terminals) & filter_membership(F.col("account_number"), transit.remote_customers)
     evening_hub = F.coalesce(_hour(hub_t) >= transit.evening_hour, F.lit(False))
     same_day = F.coalesce(F.trim(F.col("terminal_name")) == transit.same_day_terminal, F.lit(False))
@@ -66,8 +65,7 @@ def attempt_numbers(countable: DataFrame) -> DataFrame:
     return countable.withColumn("attempt_number", F.row_number().over(w).cast("int"))
 
 
-def transit_days(df: DataFrame, accounts: AccountRules = AccountRules(), transit: TransitRules = TransitRules(),
-                 zone: str = PACIFIC) -> DataFrame:
+def transit_days(df: DataFrame, accounts: AccountRules = AccountRules(), transit: TransitRules = TransitRules()) -> DataFrame:
     """Add ``tnt``: allowed business days, the attempt number plus 2, 1 or 0.
 
     Plus 2 for slow accounts. Plus 1 for a remote terminal, remote customer
@@ -75,7 +73,7 @@ def transit_days(df: DataFrame, accounts: AccountRules = AccountRules(), transit
     early-sort hour) bound for a late-sort terminal when the customer is not
     a priority customer.
     """
-    sort_t = to_local_time(F.col("sort_scan_time"), zone)
+    sort_t = F.col("sort_scan_time")
     zip3 = F.substring(F.col("delivery_zip"), 1, 3)
     remote = (
         _terminal_in(transit.remote_terminals)
@@ -104,7 +102,7 @@ def on_time(df: DataFrame, calendar: CalendarRules = CalendarRules()) -> DataFra
     delivery time, else 0 (also when no due date falls in the horizon).
     """
     due = add_business_days(F.col("possession_date"), F.col("tnt"), calendar.holidays, calendar.horizon_days)
-    due_ts = F.try_to_timestamp(F.concat_ws(" ", due.cast("string"), F.col("due_time"))).cast("timestamp_ntz")
+    due_ts = F.try_to_timestamp(F.concat(due.cast("string"), F.lit(" "), F.col("due_time"))).cast("timestamp_ntz")
     flag = (
         F.when(F.col("possession_date").isNull(), F.lit(None))
         .when(F.coalesce(due_ts >= F.col("delivery_time"), F.lit(False)), F.lit(1))

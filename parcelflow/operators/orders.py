@@ -295,7 +295,7 @@ def order_report(orders: DataFrame, accounts: DataFrame, jobs: DataFrame, pieces
         "customer_code", "customer_name", *[f"pickup_{c}" for c in REPORT_JOB_COLUMNS], "driver_id", "driver_name",
         "order_number", "reference_one", "reference_two", *[f"delivery_{c}" for c in JOB_COLUMNS_WITH_PHONE], "weight",
         F.col("service_name").alias("service_type"), "terminal", "zone", "notes",
-        F.to_date(local("due_date")).alias("due_date"), F.to_date(local("order_date")).alias("order_date"),
+        F.to_date("due_date").alias("due_date"), F.to_date(local("order_date")).alias("order_date"),
         *milestone_cols, "pod_name", "service_amount", "revenue", "fuel_fee", "package_operational", "package_financial",
         order_status_column().alias("status"),
     )

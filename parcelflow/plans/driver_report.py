@@ -28,13 +28,12 @@ from parcelflow.operators import deliveries as dops
 from parcelflow.operators import driver_lines as dl
 from parcelflow.operators import payroll as pops
 from parcelflow.operators import timecards as tops
-from parcelflow.plans import payroll
+from parcelflow.plans import payroll, reviews
 from parcelflow.rules import Rules
 from parcelflow.session import checkpoint_root, scratch_path
-from parcelflow.sources import store
 from parcelflow.sources.delivery_rules import read_rules
 from parcelflow.sources.tables import Tables
-from parcelflow.sources.versioned import VersionedTable
+from parcelflow.sources.versioned import VersionedTable, replace_table
 
 LINE_ID = ("final_name", "date", "clock_in", "clock_out")
 _OF_PERIOD = "|"
@@ -427,6 +426,24 @@ def by_period(report: DriverReport) -> DataFrame:
     return df.select(period.alias("period"), F.try_element_at(newest, period).alias("report_id"), *own)
 
 
+def weekly_payroll_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payable hours and gross pay per person, pay week, pay scheme and earnings code, over all pay periods.
+
+    Per-stop pay has no earnings code. A week that two pay periods share adds up
+    what each of them pays.
+    """
+    report = DriverReport(spark, data_dir, periods=pay_periods(Tables(spark, data_dir).driver_hours))
+    lines = by_period(report) if report.periods else _report_columns(report.report())
+
+    def total(c: str) -> Column:
+        return F.sum(F.col(c).cast("decimal(30,6)")).cast("double")
+
+    return lines.groupBy(F.col("final_name").alias("name"), "week_ending", "pay_type", "earnings_code").agg(
+        total("reg_hours").alias("reg_hours"), total("ot_hours").alias("ot_hours"), total("dt_hours").alias("dt_hours"),
+        total("paid_hours").alias("paid_hours"), total("combined_gross_earnings").alias("gross_pay"),
+    )
+
+
 def store_reports(spark: SparkSession, data_dir: str, path: str, codes: list[str] | None = None, rules: Rules | None = None) -> VersionedTable | None:
     """Write the driver reports of the pay periods ``codes`` (default: all) into the store at ``path``.
 
@@ -489,38 +506,27 @@ BREAK_COLUMNS = ("final_name", "date", "first_pod_before_break", "first_pod_afte
 
 
 def refresh_driver_tables(spark: SparkSession, data_dir: str, out_root: str, period_end=None, reviewed: DataFrame | None = None,
-                          approvals_path: str | None = None, as_of=None, rules: Rules | None = None) -> dict[str, int]:
-    """Write the break table, driver report, error report, approvals and review export under ``out_root``.
-
-    ``reviewed`` holds review rows returned by reviewers; approved ones are
-    appended to the approvals history at ``approvals_path`` (default: under
-    ``out_root``), never rewritten; the latest approval of each shift
-    suppresses a repeated error. The
-    driver report is written first and the error outputs read it back, so
-    their lineage starts at a stored table.
+                          rules: Rules | None = None) -> dict[str, int]:
+    """Write the break table, driver report, error report, approvals and review rows under ``out_root``.
+
+    The report replaces its own pay period only and is written first; the error
+    outputs read it back, so their lineage starts at a stored table. Rows that
+    reviewers sent back (``reviewed``, default: the table ``reviewed_errors``) are
+    added to the approval history, and approved errors drop out. Each table
+    changes as a whole, so a stopped run leaves the old one. Returns row counts.
     """
     root = out_root.rstrip("/")
     r = DriverReport(spark, data_dir, period_end, rules=rules)
-    r.gaps().select(*BREAK_COLUMNS).write.mode("overwrite").parquet(f"{root}/break_pods")
-    report_path = f"{root}/calculated_driver_data"
-    r.audited().drop("detail_times").write.mode("overwrite").parquet(report_path)
-    audited = spark.read.parquet(report_path)
-    errors = audits.error_report(audited, r.missing())
-    approvals_path = approvals_path or f"{root}/error_approvals"
-    stamp = F.current_timestamp() if as_of is None else F.lit(str(as_of)).cast("timestamp")
-    if reviewed is not None:
-        audits.stamped_approvals(reviewed, stamp).write.mode("append").parquet(approvals_path)
-    history = audits.latest_approvals(spark.read.parquet(approvals_path)) if store.path_exists(spark, approvals_path) else None
-    current = errors if history is None else audits.suppress_approved(errors, history)
-    current.write.mode("overwrite").parquet(f"{root}/current_driver_errors")
-    audits.review_export(spark.read.parquet(f"{root}/current_driver_errors"), r.rules.review).write.mode("overwrite").parquet(
-        f"{root}/review_export"
-    )
-    names = ("break_pods", "calculated_driver_data", "current_driver_errors", "review_export")
-    counts = {n: spark.read.parquet(f"{root}/{n}").count() for n in names}
-    if history is not None:
-        counts["error_approvals"] = spark.read.parquet(approvals_path).count()
-    return counts
+    counts = {"break_pods": replace_table(r.gaps().select(*BREAK_COLUMNS), f"{root}/break_pods")[1]}
+    code = r.periods[0].code if r.periods else "none"
+    lines = r.audited().drop("detail_times").withColumn("period", F.lit(code))
+    report = VersionedTable(spark, f"{root}/calculated_driver_data", lines.schema)
+    counts["calculated_driver_data"] = sum(report.replace(lines, F.col("period"), clear=[code]).values())
+    errors = audits.error_report(report.read([code]), r.missing())
+    history = reviews.collect_reviews(r.tables.reviewed_errors if reviewed is None else reviewed, root)
+    current, counts["current_driver_errors"] = replace_table(audits.without_approved(errors, history.read()), f"{root}/current_driver_errors")
+    counts["review"] = sum(reviews.publish_errors(current, history.read(), root, r.rules).slices().values())
+    return counts | {"approvals": sum(history.slices().values())}
 
 
 def driver_data_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None, period_end=None,

@@ -49,7 +49,7 @@ def delivery_rows(spark: SparkSession, data_dir: str, as_of=None, months: int =
         countable = countable.where(F.col("delivery_date") >= as_date(since))
     rows = enrichment.enrich_deliveries(
         countable, t.parcel_orders, t.shipper_accounts, t.order_jobs, t.order_pieces,
-        t.order_fees, t.order_events, t.zip_codes, t.territories,
+        t.order_fees, t.order_events, t.zip_codes, t.territories, rules.zones,
     )
     rows = ontime.possession_date(rows, rules.accounts, rules.transit)
     rows = ontime.transit_days(rows, rules.accounts, rules.transit)
