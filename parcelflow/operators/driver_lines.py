@@ -419,13 +419,15 @@ def delivery_window(lines: DataFrame) -> DataFrame:
         F.when(f == lp, F.lit(None)).when(lp > F.col("last_clock_out"), F.col("last_clock_out")).otherwise(lp),
     )
     gap = round_half_up(hours_between(f, sp), 2)
+    # The name is that of the day's first detail scan, which need not be the line's first scan.
+    named_86 = (F.col("first_pod_name") == "86") & (floor_minute(F.try_element_at(times, F.lit(1))) == floor_minute(f))
     in_lunch = (F.col("min_starting_lunch_time") < f) & (f < F.col("min_ending_lunch_time"))
     after_lunch = F.when(ps, _first_after(times, floor_minute(F.col("min_ending_lunch_time")))).otherwise(sp)
     df = df.withColumn(
         "first_pod_to_use",
         F.when((f == lp) | (f.isNull() & lp.isNull()), F.lit(None))
         .when(in_lunch, after_lunch)
-        .when((gap >= 1) | ((gap >= 0.65) & (F.col("first_pod_name") == "86")), sp)
+        .when((gap >= 1) | ((gap >= 0.65) & named_86), sp)
         .when(f >= fin, f)
         .otherwise(_first_after(times, fin)),
     )
@@ -806,7 +808,7 @@ def sort_labor(lines: DataFrame) -> DataFrame:
     )
     no_route = (F.col("morning_warehouse_sort") > 0) | fp.isNull() | (_num("total_hours") == 0) | (F.col("clock_in") > fp)
     df = df.withColumn("route_sort", F.when(no_route, F.lit(0.0)).otherwise(_cents(hours_between(F.col("clock_in"), fp) * 0.5)))
-    early = (m == 1) & (F.date_format("clock_in", "HH:mm") <= F.lit("04:30"))
+    early = (m == 1) & (F.date_format("clock_in", "HH:mm:ss") <= F.lit("04:30:00"))
     df = df.withColumn("additional_morning_warehouse_sort", F.when(early, F.col("route_sort") * 0.5).otherwise(F.lit(0.0)))
     df = df.withColumn(
         "final_additional_morning_warehouse_sort_hours", F.col("morning_warehouse_sort") + F.col("additional_morning_warehouse_sort")
@@ -870,21 +872,15 @@ def route_kpis(lines: DataFrame, pay: PayRules = PayRules()) -> DataFrame:
 
 
 def post_lunch_pods(scans: DataFrame, lines: DataFrame, k: int = 5) -> DataFrame:
-    """First ``k`` scan times after the punched lunch start, per driver-day with scans.
+    """First ``k`` scan times after a line's punched lunch start, for driver-days with scans.
 
-    Scans are counted after each distinct punched lunch start of the day;
-    short lists repeat their last time, days without a later scan give NULLs.
-    Only the first ``k`` scans of each day are ranked into the result.
+    Lines of a day with the same lunch start share a row. Short lists repeat
+    their last time; lines without a lunch start or a later scan get NULLs.
     """
-    starts = lines.where(F.col("lunch_start").isNotNull()).select(*DAY, "lunch_start").distinct()
-    after = scans.select(*DAY, "delivery_time").join(starts, list(DAY)).where(F.col("delivery_time") > F.col("lunch_start"))
-    w = Window.partitionBy(*DAY).orderBy("delivery_time", "lunch_start")
-    top = (
-        after.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= k)
-        .groupBy(*DAY)
-        .agg(F.array_sort(F.collect_list("delivery_time")).alias("_pods"))
-    )
+    days = scans.select(*DAY).distinct().join(lines.select(*DAY, "lunch_start").distinct(), list(DAY), "left")
+    after = scans.select(*DAY, "delivery_time").distinct().join(days.where("lunch_start is not null"), list(DAY)).where("delivery_time > lunch_start")
+    of_lunch = [*DAY, "lunch_start"]
+    ranked = after.withColumn("_r", F.row_number().over(Window.partitionBy(*of_lunch).orderBy("delivery_time"))).where(F.col("_r") <= k)
+    top = ranked.groupBy(*of_lunch).agg(F.array_sort(F.collect_list("delivery_time")).alias("_pods"))
     padded = pad_array(F.col("_pods"), k, True)
-    days = scans.select(*DAY).distinct()
-    return days.join(top, list(DAY), "left").select(*DAY, *[padded[i].alias(f"first_lunch_pod_{i + 1}") for i in range(k)])
+    return days.join(top, of_lunch, "left").select(*of_lunch, *[padded[i].alias(f"first_lunch_pod_{i + 1}") for i in range(k)])

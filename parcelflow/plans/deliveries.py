@@ -98,6 +98,27 @@ def approx_scan_gap_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
+def unattributed_scans(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Countable scans that no payable driver gets, per scanned name and pay week, with the reason.
+
+    The reason depends on name and week alone, so scans are summed before they
+    meet the week's directory snapshot.
+    """
+    t, workforce = Tables(spark, data_dir), rules.workforce
+    snapshots = [r.report_id for r in t.employee_directory.select("report_id").distinct().orderBy("report_id").collect()]
+    listed = F.array(*map(F.lit, snapshots)).cast("array<date>")
+    later = F.filter(listed, lambda s: s > F.date_add("week_ending", workforce.snapshot_lag_days))
+    scans = ops.countable_pods(t.pods).groupBy(name_key("assignee_name").alias("name"), week_ending("delivery_date").alias("week_ending")).agg(
+        F.count("*").alias("scans"), F.count_distinct("order_number").alias("orders"), F.min("delivery_time").alias("first_scan"), F.max("delivery_time").alias("last_scan")
+    )
+    scans = scans.withColumn("report_id", F.coalesce(F.try_element_at(later, F.lit(1)), F.try_element_at(listed, F.lit(-1))))
+    payable = F.coalesce(F.col("department_no").isin(sorted(workforce.in_scope_departments)), F.lit(False))
+    known = t.employee_directory.groupBy("report_id", name_key("scan_name").alias("name")).agg(F.max(payable).alias("payable"))
+    reason = F.when(F.col("name").isNull(), "no name").when(F.col("payable").isNull(), "unknown name").when(~F.col("payable"), "other department")
+    rows = scans.join(known, ["report_id", "name"], "left").withColumn("reason", reason).where("reason is not null")
+    return rows.select("name", "week_ending", "reason", "scans", "orders", "first_scan", "last_scan")
+
+
 def enriched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countable scans with order, account, jobs, pieces, territory, newest fees and first milestones.
 

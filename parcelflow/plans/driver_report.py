@@ -348,7 +348,7 @@ def overtime_cost_split(spark: SparkSession, data_dir: str, period_end=None) ->
 
 
 def post_lunch_pods(spark: SparkSession, data_dir: str, period_end=None) -> DataFrame:
-    """First five scan times after each driver-day's punched lunch start."""
+    """First five scan times after the punched lunch start of each timecard line."""
     r = DriverReport(spark, data_dir, period_end)
     return dl.post_lunch_pods(r.scans(), r.flagged)
 
@@ -426,22 +426,35 @@ def by_period(report: DriverReport) -> DataFrame:
     return df.select(period.alias("period"), F.try_element_at(newest, period).alias("report_id"), *own)
 
 
+def _every_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines of all exports of all pay periods."""
+    report = DriverReport(spark, data_dir, periods=pay_periods(Tables(spark, data_dir).driver_hours))
+    return by_period(report) if report.periods else _report_columns(report.report())
+
+
+def _total(c: str) -> Column:
+    return F.coalesce(F.sum(F.col(c).cast("decimal(30,6)")).cast("double"), F.lit(0.0))
+
+
 def weekly_payroll_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payable hours and gross pay per person, pay week, pay scheme and earnings code, over all pay periods.
 
     Per-stop pay has no earnings code. A week that two pay periods share adds up
     what each of them pays.
     """
-    report = DriverReport(spark, data_dir, periods=pay_periods(Tables(spark, data_dir).driver_hours))
-    lines = by_period(report) if report.periods else _report_columns(report.report())
+    hours = ("reg_hours", "ot_hours", "dt_hours", "paid_hours")
+    return _every_line(spark, data_dir).groupBy(F.col("final_name").alias("name"), "week_ending", "pay_type", "earnings_code").agg(
+        *(_total(c).alias(c) for c in hours), _total("combined_gross_earnings").alias("gross_pay")
+    )
 
-    def total(c: str) -> Column:
-        return F.sum(F.col(c).cast("decimal(30,6)")).cast("double")
 
-    return lines.groupBy(F.col("final_name").alias("name"), "week_ending", "pay_type", "earnings_code").agg(
-        total("reg_hours").alias("reg_hours"), total("ot_hours").alias("ot_hours"), total("dt_hours").alias("dt_hours"),
-        total("paid_hours").alias("paid_hours"), total("combined_gross_earnings").alias("gross_pay"),
+def hub_margin_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged amounts less gross driver pay per reported hub and pay week, with the stops and hours behind them."""
+    sums = _every_line(spark, data_dir).groupBy("reported_hub", "week_ending").agg(
+        _total("combined_stops").alias("stops"), _total("paid_hours").alias("paid_hours"),
+        _total("amount_charged").alias("amount_charged"), _total("combined_gross_earnings").alias("gross_pay"),
     )
+    return sums.withColumn("margin", F.round(F.col("amount_charged") - F.col("gross_pay"), 2))
 
 
 def store_reports(spark: SparkSession, data_dir: str, path: str, codes: list[str] | None = None, rules: Rules | None = None) -> VersionedTable | None:

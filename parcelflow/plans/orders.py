@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.timefuncs import PACIFIC, hours_between, to_local_time
@@ -118,6 +118,68 @@ def overdue_orders(spark: SparkSession, data_dir: str, as_of: str = "2026-01-16
     return rows if latest is None else rows.orderBy(F.desc("due_day"), "order_id", "terminal_name").limit(latest)
 
 
+def terminal_backlog_by_day(spark: SparkSession, data_dir: str, first_day: str = "2026-01-05", last_day: str = "2026-07-05") -> DataFrame:
+    """Open and overdue orders per terminal and status at the end of each Pacific day.
+
+    An order's status changes only on days of its first events, so it gives a few
+    spans of days, and a span gives a row where it starts and one where it ends.
+    Summed per terminal, status and day these are small, however long orders stay open.
+    """
+    t = Tables(spark, data_dir)
+    first, end = F.lit(first_day).cast("date"), F.date_add(F.lit(last_day).cast("date"), 1)
+
+    def day(time: str) -> Column:
+        return F.to_date(to_local_time(time, PACIFIC))
+
+    milestones = ops.order_milestones(t.order_events)
+    times = [c for c in milestones.columns if c.endswith("_time")]
+    orders = t.parcel_orders.select(F.col("id").alias("order_id"), "service_name", "order_date", F.to_date("due_date").alias("due_day"))
+    orders = orders.join(milestones.select("order_id", *times), "order_id", "left").where(day("order_date") < end)
+    changes = F.array_sort(F.array_distinct(F.array_compact(F.array(day("order_date"), *(F.greatest(day(c), day("order_date")) for c in times)))))
+    spans = orders.withColumn("changes", changes).select("*", F.posexplode("changes").alias("at", "day"))
+    known = spans.withColumns({c: F.when(day(c) <= F.col("day"), F.col(c)) for c in times})
+    next_change = F.try_element_at("changes", F.col("at") + 2)
+    known = known.select(
+        "order_id", ops.order_status_column().alias("status"), F.greatest("day", first).alias("start"), F.least(next_change, end).alias("end"), "due_day"
+    ).where("start < end").where(~F.col("status").isin("Delivered", "Returned to Sender", "Deleted"))
+
+    jobs = t.order_jobs.where("job_type = 'D'").select("order_id", "zip")
+    terminals = ops.resolve_territory(jobs, t.zip_codes, t.territories).select("order_id", "terminal_name").distinct()
+    placed = known.join(terminals, "order_id", "left").withColumn("terminal_name", F.coalesce("terminal_name", F.lit("Missing Terminal")))
+
+    def step(day: Column, opened: int, overdue: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+
+    start, end_of_span = F.col("start"), F.col("end")
+    overdue_from = F.when(F.col("due_day").isNotNull(), F.least(F.greatest("start", "due_day"), end_of_span)).otherwise(end_of_span)
+    steps = F.array(step(start, 1, 0), step(overdue_from, 0, 1), step(end_of_span, -1, -1))
+    key = ["terminal_name", "status"]
+    changed = placed.select(*key, F.inline(steps)).groupBy(*key, "day").agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
+    in_order = Window.partitionBy(*key).orderBy("day")
+    running = changed.select(
+        *key, "day", F.date_sub(F.coalesce(F.lead("day").over(in_order), end), 1).alias("until"),
+        F.sum("opened").over(in_order).alias("open_orders"), F.sum("overdue").over(in_order).alias("overdue_orders"),
+    )
+    return running.where("open_orders > 0 and day <= until").select(F.explode(F.sequence("day", "until")).alias("day"), *key, "open_orders", "overdue_orders")
+
+
+def delivery_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with a delivered event but no delivery scan, or the other way round."""
+    t = Tables(spark, data_dir)
+    orders = t.parcel_orders.select(F.col("id").alias("order_id"), "order_number", "service_name")
+    delivered = t.pods.where("event = 'Delivered'")
+    seen = [F.min("pod_datetime").alias("scan_time"), F.count("*").alias("scans")]
+    by_id = delivered.where("order_id is not null").groupBy("order_id").agg(*seen)
+    by_number = delivered.where("order_id is null").groupBy("order_number").agg(*seen)
+    scans = by_id.unionByName(by_number.join(orders, "order_number").select(*by_id.columns))
+    scans = scans.groupBy("order_id").agg(F.min("scan_time").alias("scan_time"), F.sum("scans").alias("scans"))
+    milestones = ops.order_milestones(t.order_events)
+    rows = orders.join(milestones, "order_id", "left").join(scans, "order_id", "left").where("(delivered_time is null) <> (scans is null)")
+    conflict = F.when(F.col("delivered_time").isNull(), "scan without event").otherwise("event without scan")
+    status = ops.order_status_column()
+    return rows.select("order_id", "order_number", conflict.alias("conflict"), status.alias("status"), "delivered_time", "scan_time", F.coalesce("scans", F.lit(0).cast("long")).alias("scans"))
+
+
 def account_revenue_by_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Orders, billable orders and their newest charged fees per shipper account and Pacific month."""
     t = Tables(spark, data_dir)

@@ -67,7 +67,7 @@ def test_piece_rate_pay_and_supplement(spark):
         ("C", "TEM", 1.6, None, None, None, 0.0),
     ]
     out = {(r["final_name"], r["full_stop_rate"]): r["total_production_pay"]
-           for r in dl.piece_rate_pay(spark.createDataFrame(rows, schema)).collect()}
+           for r in dl.piece_rate_pay(spark.createDataFrame(rows, schema), PayRules(route_supplements=(("RDG", 10.0),))).collect()}
     # 1.6*10 + 2.6*2 + round_up(0.8)*3
     assert out[("A", 10.0)] == pytest.approx(23.6)
     # the RDG supplement of 10 is paid only where the split full-rate stops exceed 1
