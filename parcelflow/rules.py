@@ -161,7 +161,7 @@ class Tier:
     floor: float
     ceiling: float | None
     increment: float
-    earnings_code: int
+    earnings_code: int | None
 
 
 @dataclass(frozen=True)
