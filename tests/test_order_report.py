@@ -23,3 +23,9 @@ def test_order_report_rows_and_columns(spark, data_dir):
     _, rows = duck_query(data_dir, FAN_OUT_SQL)
     assert df.count() == rows[0][0]
     assert df.select("order_number").distinct().count() == duck_query(data_dir, "SELECT count(*) FROM parcel_orders")[1][0][0]
+
+
+@pytest.mark.parametrize("data_dir", sample_dirs())
+def test_due_dates_are_those_stored(spark, data_dir):
+    found = {(r.order_number, r.due_date) for r in orders.order_report(spark, data_dir).select("order_number", "due_date").distinct().collect()}
+    assert found == {*duck_query(data_dir, "SELECT order_number, CAST(due_date AS DATE) FROM parcel_orders")[1]}
