@@ -1,15 +1,17 @@
 """Exact Jaccard join of word-shingle sets, returned as groups of linked documents.
 
-Two sets of similarity t or more differ in few shingles. Cut both by shingle
-position into two blocks more than they can differ in, and at least two blocks
-are equal. The index therefore lists sets by (size class, block, block content):
-sets that differ in a block skip each other there without being read.
-
-Short lists are compared as they are. A long one, which thousands of near
-copies can share, is not compared pairwise: one member, the pivot, is compared
-with every other, and members that are then in one group need no comparison
-with each other. Answers for the rest are derived from the list's centre, the
-shingles that more than half of it have. Two sets can only link when their
+Put the shingles of every set in one common order, rare ones first. Two sets
+of similarity t or more then share a shingle among the first 1 - t of each. The
+index lists sets by these shingles only, with their size and the position in
+the set: members whose sizes or positions leave too little to share skip each
+other without being read. What is left is first compared by parities, a few
+bits for each set that differ in no more places than the sets do.
+
+In each list one member, the pivot, is compared with every other, and members
+that are then in one group need no comparison with each other. The others are
+compared pair by pair in lists of bounded length. In longer ones, which
+thousands of near copies can share, answers are derived from the list's centre,
+the shingles that more than half of it have. Two sets can only link when their
 differences from the centre share shingles early enough in a common order;
 those that do are listed again. Such a list holds at most half of the one it
 came from, so the loop ends soon, with no link lost.
@@ -18,6 +20,7 @@ came from, so the loop ends soon, with no link lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,11 @@ from parcelflow.llm.words import blocks, lists, mix, shingles, split_words
 from parcelflow.llm.workspace import Workspace
 from parcelflow.sources.tables import read_table
 
-_CLASS_GROWTH = 1.37
-# Lists up to this length are compared pair by pair: the index lists, most of whose
-# members one pivot joins, and those made later of members that no pivot has joined.
-_SHORT_LIST, _SHORT_LATER_LIST = 4, 32
+# Lists up to this length are compared pair by pair: those of the index, and those made
+# later of members that no pivot has joined.
+_SHORT_LIST, _SHORT_LATER_LIST = 128, 32
+# Shingles of one document in so many or more come last in the order, at most so many shingles.
+_COMMON_SHARE, _MOST_COMMON = 2000, 1 << 20
 
 
 class Similarity:
@@ -40,24 +44,28 @@ class Similarity:
 
     def __init__(self, percent: int):
         self.percent = percent
-        bounds = [1]
-        while bounds[-1] < 1 << 40:
-            bounds.append(max(bounds[-1] + 1, int(bounds[-1] * _CLASS_GROWTH)))
-        self.bounds = np.array(bounds)
 
     def most_apart(self, both_sizes):
         """Shingles in which two linked sets of so many shingles together can differ."""
         return both_sizes * (100 - self.percent) // (100 + self.percent)
 
-    def classes(self, size: int) -> range:
-        """Size classes of the sets of ``size`` or more shingles that one of this size can link with."""
-        low, high = np.searchsorted(self.bounds, [size, size * 100 // self.percent], "right") - 1
-        return range(int(low), int(high) + 1)
+    def index_length(self, size: int) -> int:
+        """First shingles of a set of ``size`` that hold one of every set it links with."""
+        return size - -(-size * self.percent // 100) + 1 if size else 0
 
-    def block_count(self, size_class: int) -> int:
-        """Two blocks more than sets of this class can differ in; 0 if they link only when equal."""
-        apart = int(self.most_apart(2 * (int(self.bounds[size_class + 1]) - 1)))
-        return apart + 2 if apart else 0
+    def parities(self, tokens: np.ndarray) -> bytes:
+        """Whether an even or odd number of shingles falls on each of 64 or more places."""
+        places = 1 << max(6, int(4 * self.most_apart(2 * len(tokens))).bit_length())
+        odd = np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+        return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _places_apart(x: bytes, y: bytes) -> int:
+    """Places in which two parities differ; the longer ones are folded to the length of the others."""
+    x, y = (np.frombuffer(p, np.uint64) for p in (x, y))
+    n = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(p.reshape(-1, n), axis=0) for p in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def _token_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -70,45 +78,66 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0]) if len(tokens) else 0
 
 
-def _block_keys(tokens: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """One key for each position block of the set, in each size class it can have partners in."""
-    high, sums = tokens >> np.uint64(32), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens ^ np.uint64(0xA5A5)))])
-    keys = []
-    for size_class in similarity.classes(len(tokens)):
-        n = similarity.block_count(size_class)
-        if n:
-            cuts = np.searchsorted((high * np.uint64(n)) >> np.uint64(32), np.arange(n + 1))
-            number = np.arange(n, dtype=np.uint64) + np.uint64(size_class << 40)
-            filled = cuts[1:] > cuts[:-1]
-            keys.append(mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + mix(number))[filled])
-            # Two blocks at least are equal. An empty one says little, so empty ones count in pairs.
-            one, two = np.triu_indices(n - int(filled.sum()), 1)
-            keys.append(mix(mix(number[~filled][one]) * np.uint64(3) + mix(number[~filled][two])))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def shingle_sets(docs: DataFrame, k: int, similarity: Similarity) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, set_id, parities) of every row of ``docs`` (doc_id, text)."""
+
+    def run(batches):
+        for part in blocks(batches):
+            sets = [(len(s), _set_id(s), similarity.parities(s)) for s in _token_sets(part.column("text"), k)]
+            sizes, ids, parities = zip(*sets)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(parities, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "parities"],
+            )
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, parities binary")
+
 
+def _common_shingles(docs: DataFrame, k: int, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents have, and their ranks from rare to common.
 
-def shingle_sets(docs: DataFrame, k: int) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, set_id) of every row of ``docs`` (doc_id, text)."""
+    They only set the order of the index, so links never depend on them. A
+    shingle counts where it repeats within one block of texts.
+    """
 
     def run(batches):
         for part in blocks(batches):
-            sets = [(len(s), _set_id(s)) for s in _token_sets(part.column("text"), k)]
-            sizes, ids = zip(*sets)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "text_hash", "n_shingles", "set_id"])
+            tokens, n = np.unique(np.concatenate(list(_token_sets(part.column("text"), k))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1], pa.int64())], ["token", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") * _COMMON_SHARE >= n_docs).orderBy(F.desc("n"), "token").limit(_MOST_COMMON).toArrow()
+    tokens = common.column("token").to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], (len(tokens) - np.arange(len(tokens)))[order]
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long")
 
+def _index(docs: DataFrame, k: int, similarity: Similarity, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(token, set_id, size, at): the first shingles of every set, rare ones first."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
-def _postings(docs: DataFrame, k: int, similarity: Similarity) -> DataFrame:
     def run(batches):
+        (tokens, ranks), seen = shared.value, set()
         for part in blocks(batches):
-            sets = [(_set_id(s), _block_keys(s, similarity)) for s in _token_sets(part.column("text"), k)]
-            keys = np.concatenate([x for _, x in sets])
-            ids = np.repeat(np.array([x for x, _ in sets], np.int64), [len(x) for _, x in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], ["key", "set_id"])
+            found = [(np.zeros(0, np.uint64), 0, 0)]
+            for s in _token_sets(part.column("text"), k):
+                set_id, size = _set_id(s), len(s)
+                if set_id in seen:
+                    continue
+                seen.add(set_id)
+                if len(tokens):
+                    near = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
+                    s = s[np.argsort(np.where(tokens[near] == s, ranks[near], 0), kind="stable")]
+                found.append((s[: similarity.index_length(size)], set_id, size))
+            first, ids, sizes = zip(*found)
+            n = [len(x) for x in first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), n)), pa.array(np.repeat(np.array(sizes, np.int64), n)), pa.array(np.concatenate([np.arange(x) for x in n]), pa.int64())],
+                ["token", "set_id", "size", "at"],
+            )
 
-    return docs.select("text").mapInArrow(run, "key long, set_id long")
+    return docs.select("text").mapInArrow(run, "token long, set_id long, size long, at long")
 
 
 def _member_sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
@@ -132,6 +161,20 @@ def _token_columns(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarr
         yield [f[c[i] : c[i + 1]] for f, c in zip(flat, cuts)]
 
 
+def _likely(pairs: DataFrame, parities: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) without those whose sizes or parities rule a link out."""
+
+    def run(batches):
+        for batch in batches:
+            x, y, most = (batch.column(c).to_pylist() for c in ("x", "y", "most"))
+            yield batch.select(["a", "b"]).filter(pa.array([_places_apart(*p) <= m for *p, m in zip(x, y, most)], pa.bool_()))
+
+    x, y = (parities.select(F.col("set_id").alias(i), F.col("parities").alias(p), F.col("n_shingles").alias(n)) for i, p, n in (("a", "x", "n"), ("b", "y", "m")))
+    most = F.expr(f"(n + m) * {100 - similarity.percent} div {100 + similarity.percent}")
+    close = pairs.join(x, "a").join(y, "b").where(f"100 * least(n, m) >= {similarity.percent} * greatest(n, m)")
+    return close.select("a", "b", "x", "y", most.alias("most")).mapInArrow(run, "a long, b long")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough."""
 
@@ -216,6 +259,16 @@ def _may_link(differences: DataFrame, similarity: Similarity) -> DataFrame:
     return differences.join(kept, block, "left_semi").select("context", "token", "set_id", "component")
 
 
+def _pairs_of_lists(listed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs (a, b) of two groups that share a list and could share enough from there on."""
+    one, two = listed.alias("one"), listed.alias("two")
+    may_link = (
+        "one.token = two.token and one.set_id < two.set_id and one.component <> two.component"
+        f" and {100 + similarity.percent} * least(one.size - one.at, two.size - two.at) >= {similarity.percent} * (one.size + two.size)"
+    )
+    return one.join(two, F.expr(may_link)).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct()
+
+
 def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFrame, DataFrame]:
     """Members (context, pivot, set_id) of long lists, and the pairs (a, b) of short ones.
 
@@ -236,11 +289,10 @@ def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFr
         .where("low < high")
         .groupBy("context", "n", "pivot", "first", "last")
         .agg(F.min("token").alias("token"))
-        .select(*key, (F.col("n") <= (_SHORT_LATER_LIST if turn else _SHORT_LIST)).alias("short"), "pivot", F.xxhash64("context", "n", "first", "last").alias("same_members"))
+        .select(*key, (F.col("n") <= _SHORT_LATER_LIST).alias("short"), "pivot", F.xxhash64("context", "n", "first", "last").alias("same_members"))
     )
     listed = work.save(rows.join(work.save(kept, f"kept-{turn}"), key), f"lists-{turn}")
-    context = F.col("same_members") if turn else F.col("pivot")
-    long = listed.where("not short").select(context.alias("context"), "pivot", "set_id").distinct()
+    long = listed.where("not short").select(F.col("same_members").alias("context"), "pivot", "set_id").distinct()
     one, two = listed.where("short").alias("one"), listed.where("short").alias("two")
     each = "one.context = two.context and one.token = two.token and one.set_id < two.set_id and one.component <> two.component"
     return long, one.join(two, F.expr(each)).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b"))
@@ -262,18 +314,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     """
     similarity = Similarity(percent)
     work = Workspace(docs.sparkSession, "similar-documents")
-    members = work.save(shingle_sets(docs, k), "members")
-    listed = _postings(docs, k, similarity).select(F.lit(0).cast("long").alias("context"), F.col("key").alias("token"), "set_id", F.col("set_id").alias("component"))
-    long, short = _long_and_short(listed, work, 0)
-    long, short = work.save(long, "long-0"), work.save(short.distinct(), "short-0")
-    work.drop("kept-0", "lists-0")
-    wanted = long.select("set_id").union(short.select("a")).union(short.select("b")).distinct()
-    sources = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("source")).join(wanted, "set_id", "left_semi")
-    sets = work.save(_member_sets(docs, sources.select("set_id", "source.doc_id", "source.text_hash"), k), "sets")
-
-    edges, turn = docs.sparkSession.createDataFrame([], "a long, b long"), 0
+    members = work.save(shingle_sets(docs, k, similarity), "members")
+    parities = work.save(members.select("set_id", "n_shingles", "parities").dropDuplicates(["set_id"]), "parities")
+
+    def sets_of(name: str, *ids: DataFrame) -> DataFrame:
+        wanted = reduce(DataFrame.union, ids).toDF("set_id").distinct()
+        sources = members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("source"))
+        sources = work.save(sources.select("set_id", "source.doc_id", "source.text_hash"), f"{name}-sources")
+        return work.save(_member_sets(docs, sources, k), name)
+
+    index = work.save(_index(docs, k, similarity, _common_shingles(docs, k, members.count())), "index")
+    shared = index.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    listed = work.save(index.join(work.save(shared.select("token"), "shared"), "token").distinct(), "listed")
+    lengths = work.save(listed.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("pivot")), "lists")
+    work.drop("index", "shared")
+    pivots = listed.join(lengths, "token").where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+    pivots = work.save(_likely(pivots, parities, similarity), "pivots")
+    edges = work.save(_links(pivots, sets_of("pivot-sets", pivots.select("a"), pivots.select("b")), similarity), "pivot-links")
+    labels = work.save(connected_components(edges, work, "pivot-components"), "pivot-labels").withColumnRenamed("node", "set_id")
+    listed = listed.join(lengths, "token").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    pairs = work.save(_likely(_pairs_of_lists(listed.where(F.col("n") <= _SHORT_LIST), similarity), parities, similarity), "pairs")
+    long = work.save(listed.where(F.col("n") > _SHORT_LIST).select(F.col("pivot").alias("context"), "pivot", "set_id").distinct(), "long-0")
+    sets = sets_of("sets", pairs.select("a"), pairs.select("b"), long.select("set_id"))
+    work.drop("pivots", "pivot-sets", "listed", "lists", "parities")
+
+    turn = 0
     while True:
-        pairs = short.union(long.where("set_id <> pivot").select("pivot", "set_id")).distinct()
         edges = work.save(edges.union(_links(pairs, sets, similarity)), f"links-{turn}")
         labels = work.save(connected_components(edges, work, f"components-{turn}"), f"labels-{turn}").withColumnRenamed("node", "set_id")
         grouped = long.select("context", "set_id").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -287,6 +353,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
         edges = edges.union(_near_centre(apart.where("at is null or at = 0"), similarity))
         long, short = _long_and_short(_may_link(apart.where("at is not null"), similarity), work, turn)
         long, short = work.save(long, f"long-{turn}"), work.save(short.distinct(), f"short-{turn}")
+        pairs = short.union(long.where("set_id <> pivot").select("pivot", "set_id")).distinct()
         work.drop(f"kept-{turn}", f"lists-{turn}", f"links-{turn - 2}", f"differences-{turn - 1}")
     work.drop("sets", f"differences-{turn}")
 
