@@ -5,7 +5,8 @@ and one threshold between each two neighbouring grades. The chance that a text
 is above a threshold is the logistic function of its score less the threshold.
 Most words get no weight at all: a first fit under an absolute-value penalty
 chooses the words that tell grades apart, a second one weighs just these.
-Words only ever raise a grade: harmless ones do not make up for abuse.
+Words only ever raise a grade: harmless ones do not make up for abuse. Word
+beginnings that a text repeats count like words, for languages whose endings vary.
 """
 
 from __future__ import annotations
@@ -15,13 +16,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.words import NOT_ALPHANUMERIC, blocks, lists, split_words
+from parcelflow.llm.words import NOT_ALPHANUMERIC, blocks, lists, mix, split_words
 from parcelflow.sources.tables import read_table
 
 
-def _distinct_words(texts: pa.Array) -> list[np.ndarray]:
+_BEGINNING = 6  # bytes
+_REPEATS = (2, 4, 8)
+
+
+def _features(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct words of each text, and the word beginnings that it repeats, once for each of ``_REPEATS`` it reaches.
+
+    Beginnings stand for all forms of a word where endings vary. One of them
+    is often harmless, many in one text are not.
+    """
     words = split_words(texts, blanks=NOT_ALPHANUMERIC)
-    return [np.unique(words.hash[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
+    long = words.end - words.start >= _BEGINNING
+    beginning = np.zeros(len(words.start), np.uint64)
+    for i in range(_BEGINNING):
+        byte = words.data[words.start[long] + i].astype(np.uint64)
+        beginning[long] = beginning[long] << np.uint64(8) | byte + np.uint64(32) * ((byte >= 65) & (byte <= 90))
+    out = []
+    for a, b in zip(words.first[:-1], words.first[1:]):
+        begun, n = np.unique(beginning[a:b][long[a:b]], return_counts=True)
+        repeated = [mix((begun[n >= least] << np.uint64(8)) + np.uint64(least)) for least in _REPEATS]
+        out.append(np.unique(np.concatenate([words.hash[a:b], *repeated])))
+    return out
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -35,7 +55,7 @@ class SeverityModel:
         self.words, self.weights, self.thresholds = words, weights, thresholds
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, penalty: float = 8e-3) -> SeverityModel:
+    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, penalty: float = 4e-3) -> SeverityModel:
         """Fit to texts, given as their distinct hashed words, and their grades.
 
         Only words of ``least_texts`` texts or more can have a weight. Without
@@ -108,7 +128,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000) ->
 
     def run(batches):
         for part in blocks(batches):
-            yield pa.RecordBatch.from_arrays([part.column("grade"), lists(_distinct_words(part.column("text")))], ["grade", "words"])
+            yield pa.RecordBatch.from_arrays([part.column("grade"), lists(_features(part.column("text")))], ["grade", "words"])
 
     texts = docs.where("text is not null").join(F.broadcast(chosen), F.col("labelled") == docs.doc_id).select("grade", "text")
     rows = texts.mapInArrow(run, "grade int, words array<long>").toArrow()
@@ -126,7 +146,7 @@ def toxic_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     def run(batches):
         for part in blocks(batches):
-            words = _distinct_words(part.column("text"))
+            words = _features(part.column("text"))
             above = model.above(words) * np.array([len(w) > 0 for w in words])[:, None]
             first = above[:, 0] if above.shape[1] else np.zeros(len(above))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(above.sum(axis=1)), pa.array(first)], ["doc_id", "severity", "toxicity"])
@@ -141,7 +161,7 @@ def without_toxic(docs: DataFrame, model: SeverityModel, least: float = 0.5) ->
     def toxicity(texts: pa.Array) -> pa.Array:
         chances = [np.zeros(0)]
         for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            words = _distinct_words(part.column("text"))
+            words = _features(part.column("text"))
             above = model.above(words)
             chances.append(above[:, 0] * [len(w) > 0 for w in words] if above.shape[1] else np.zeros(len(words)))
         return pa.array(np.concatenate(chances), pa.float64())

@@ -20,16 +20,17 @@ def test_grades_of_made_up_texts():
     assert np.abs(expected - grades[2000:]).mean() < 0.35
 
 
-def test_held_out_documents(spark, sf01):
+def test_held_out_documents_of_each_language(spark, sf01):
     docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     model = fit_severity(docs.where("doc_id % 5 <> 0"), grades_of_labels(labels))
-    found = {r.doc_id: r.toxicity >= 0.5 for r in toxic_severity(docs.where("doc_id % 5 = 0"), model).collect()}
-    # Of the labels that say toxic, about half are noise; words of abuse are what the rest have in common.
-    abuse = "trash|pathetic|disgusting|idiot|worthless|stupid|clown|loser|scum|moron"
-    said = {r.doc_id: r.hit for r in docs.where("doc_id % 5 = 0").selectExpr("doc_id", f"coalesce(text rlike '(?i)\\\\b({abuse})\\\\b', false) hit").collect()}
-    toxic = [d for d, hit in said.items() if hit]
-    assert np.mean([found[d] for d in toxic]) > 0.95
-    assert np.mean([found[d] for d, hit in said.items() if not hit]) < 0.01
+    held_out = docs.where("doc_id % 5 = 0 and text is not null")
+    rows = toxic_severity(held_out, model).join(labels.select("doc_id", "toxic"), "doc_id").join(held_out.select("doc_id", "lang"), "doc_id")
+    found = rows.selectExpr("lang", "cast(toxic as int) = 1 as toxic", "toxicity >= 0.5 as found").toPandas()
+    for lang in ("en", "fr", "de", "es"):
+        one = found[found.lang == lang]
+        assert one[one.toxic].found.mean() > 0.8
+        assert one[~one.toxic].found.mean() < 0.05
+    assert found[~found.toxic].found.mean() < 0.01
 
 
 @pytest.mark.parametrize("rows", [[], [(1, 0)], [(1, 1), (None, 1), (2, None)]])
