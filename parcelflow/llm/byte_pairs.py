@@ -197,42 +197,30 @@ class _Encoder:
         return _ragged(self.flat, (np.cumsum(self.sizes) - self.sizes)[number], sizes), ends
 
 
-def encoder(spark: SparkSession, model: BytePairs):
-    """A column function: text to token ids (array<int>). Null and empty texts give no tokens.
+def round_trip(spark: SparkSession, model: BytePairs):
+    """A column function: text to its token ids and the text that these decode to (tokens, decoded).
 
-    Special tokens of the file are recognised where a text spells them.
+    Null and empty texts give no tokens and decode to an empty text. Special
+    tokens of the file are recognised where a text spells them; bytes that
+    are no UTF-8 become U+FFFD. One Python worker does both steps.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        state = shared.value.encoder()
+    @F.arrow_udf("struct<tokens: array<int>, decoded: string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        state, spellings = shared.value.encoder(), shared.value.spelling
+        spelling, sizes = np.frombuffer(b"".join(spellings), np.uint8), np.array([len(b) for b in spellings])
+        starts = np.cumsum(sizes) - sizes
         for texts in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
+            tokens, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
             for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
                 ids, ends = state.encode(part.column(0).to_pylist())
-                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(parts)
-
-    return encode
-
-
-def decoder(spark: SparkSession, model: BytePairs):
-    """A column function: token ids to text. Bytes that are no UTF-8 become U+FFFD; null gives null."""
-    shared = spark.sparkContext.broadcast(model.spelling)
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling, sizes = np.frombuffer(b"".join(shared.value), np.uint8), np.array([len(b) for b in shared.value])
-        starts = np.cumsum(sizes) - sizes
-        for tokens in batches:
-            texts = []
-            for ids in tokens:
-                ids = None if not ids.is_valid else np.asarray(ids.values)
-                texts.append(None if ids is None else _ragged(spelling, starts[ids], sizes[ids]).tobytes().decode("utf-8", "replace") if len(ids) else "")
-            yield pa.array(texts, pa.string())
+                tokens.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
+                each = (ids[a:b] for a, b in zip(ends[:-1], ends[1:]))
+                decoded.append(pa.array([_ragged(spelling, starts[t], sizes[t]).tobytes().decode("utf-8", "replace") for t in each], pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(tokens), pa.concat_arrays(decoded)], ["tokens", "decoded"])
 
-    return decode
+    return code
 
 
 def token_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -241,8 +229,10 @@ def token_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Columns of these names are replaced. A null text has no tokens and
     decodes to an empty text. Rows are independent of each other.
     """
-    spark, model = docs.sparkSession, BytePairs(tokenizer_file)
-    return docs.withColumn("tokens", encoder(spark, model)("text")).withColumn("decoded", decoder(spark, model)("tokens"))
+    both = round_trip(docs.sparkSession, BytePairs(tokenizer_file))("text")
+    kept = [docs[c] for c in docs.columns if c.lower() not in ("tokens", "decoded")]
+    coded = docs.select(*kept, both.alias("_coded"))
+    return coded.select(*(coded[c] for c in coded.columns[:-1]), "_coded.tokens", "_coded.decoded")
 
 
 def _digest(text: Column) -> Column:
