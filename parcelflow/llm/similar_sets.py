@@ -9,8 +9,9 @@ bits for each set that differ in no more places than the sets do.
 
 In each list one member, the pivot, is compared with every other, and members
 that are then in one group need no comparison with each other. The others are
-compared pair by pair in lists of bounded length. In longer ones, which
-thousands of near copies can share, answers are derived from the list's centre,
+compared pair by pair, in longer lists only where sizes, positions and parities
+leave few pairs. Where they leave many, as among thousands of near copies,
+answers are derived from the list's centre,
 the shingles that more than half of it have. Two sets can only link when their
 differences from the centre share shingles early enough in a common order;
 those that do are listed again. Such a list holds at most half of the one it
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,11 @@ from parcelflow.sources.tables import read_table
 # Lists up to this length are compared pair by pair: those of the index, and those made
 # later of members that no pivot has joined.
 _SHORT_LIST, _SHORT_LATER_LIST = 128, 32
+# Up to this length, lists of the index are also compared pair by pair if no more pairs for
+# each member can link than in a short one.
+_LONGEST_PAIRED = 1 << 14
+# Places of the parities that lists carry, in words of 64.
+_FOLDED_WORDS = 8
 # Shingles of one document in so many or more come last in the order, at most so many shingles.
 _COMMON_SHARE, _MOST_COMMON = 2000, 1 << 20
 
@@ -54,12 +61,17 @@ class Similarity:
         return size - -(-size * self.percent // 100) + 1 if size else 0
 
     def parities(self, tokens: np.ndarray) -> bytes:
-        """Whether an even or odd number of shingles falls on each of 64 or more places."""
-        places = 1 << max(6, int(4 * self.most_apart(2 * len(tokens))).bit_length())
+        """Whether an even or odd number of shingles falls on each of 512 or more places."""
+        places = 1 << max((64 * _FOLDED_WORDS).bit_length() - 1, int(4 * self.most_apart(2 * len(tokens))).bit_length())
         odd = np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
         return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def _folded(parities: bytes) -> np.ndarray:
+    """Parities of the same shingles on the fewest places, as 64-bit words."""
+    return np.bitwise_xor.reduce(np.frombuffer(parities, np.uint64).reshape(-1, _FOLDED_WORDS), axis=0)
+
+
 def _places_apart(x: bytes, y: bytes) -> int:
     """Places in which two parities differ; the longer ones are folded to the length of the others."""
     x, y = (np.frombuffer(p, np.uint64) for p in (x, y))
@@ -79,31 +91,32 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, k: int, similarity: Similarity) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, set_id, parities) of every row of ``docs`` (doc_id, text)."""
+    """(doc_id, text_hash, n_shingles, set_id, parities, folded) of every row of ``docs`` (doc_id, text)."""
 
     def run(batches):
         for part in blocks(batches):
             sets = [(len(s), _set_id(s), similarity.parities(s)) for s in _token_sets(part.column("text"), k)]
             sizes, ids, parities = zip(*sets)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(parities, pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "parities"],
+                [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(parities, pa.binary()), lists([_folded(p) for p in parities])],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "parities", "folded"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, parities binary")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, parities binary, folded array<long>")
 
 
 def _common_shingles(docs: DataFrame, k: int, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents have, and their ranks from rare to common.
 
     They only set the order of the index, so links never depend on them. A
-    shingle counts where it repeats within one block of texts.
+    shingle counts where it repeats within a few blocks of texts.
     """
 
     def run(batches):
-        for part in blocks(batches):
-            tokens, n = np.unique(np.concatenate(list(_token_sets(part.column("text"), k))), return_counts=True)
+        for parts in batched(blocks(batches), 4):
+            sets = [s for part in parts for s in _token_sets(part.column("text"), k)]
+            tokens, n = np.unique(np.concatenate(sets), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1], pa.int64())], ["token", "n"])
 
     counts = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -262,11 +275,36 @@ def _may_link(differences: DataFrame, similarity: Similarity) -> DataFrame:
 def _pairs_of_lists(listed: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs (a, b) of two groups that share a list and could share enough from there on."""
     one, two = listed.alias("one"), listed.alias("two")
-    may_link = (
+    return one.join(two, F.expr(_share_enough(similarity))).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct()
+
+
+def _share_enough(similarity: Similarity) -> str:
+    return (
         "one.token = two.token and one.set_id < two.set_id and one.component <> two.component"
         f" and {100 + similarity.percent} * least(one.size - one.at, two.size - two.at) >= {similarity.percent} * (one.size + two.size)"
     )
-    return one.join(two, F.expr(may_link)).select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct()
+
+
+def _pairs_of_long_lists(listed: DataFrame, parities: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that may link in long lists, and the rows of ``listed`` in lists with too many of them.
+
+    Texts of common words share lists without being alike. Their parities tell
+    this within the join, so only pairs that may link leave it.
+    """
+    words = [f"word_{i}" for i in range(_FOLDED_WORDS)]
+    folded = parities.select("set_id", *[F.col("folded")[i].alias(w) for i, w in enumerate(words)])
+    paired = work.save(listed.where(F.col("n") <= _LONGEST_PAIRED).join(folded, "set_id"), "long-lists")
+    places_apart = " + ".join(f"bit_count(one.{w} ^ two.{w})" for w in words)
+    may_link = f"{_share_enough(similarity)} and {places_apart} <= (one.size + two.size) * {100 - similarity.percent} div {100 + similarity.percent}"
+
+    def near(rows: DataFrame) -> DataFrame:
+        return rows.alias("one").join(rows.alias("two"), F.expr(may_link))
+
+    counted = near(paired).groupBy("one.token").agg((F.count("*") <= F.first("one.n") * (_SHORT_LIST // 2)).alias("few"))
+    counted = work.save(counted, "long-list-pairs")
+    pairs = near(paired.join(counted.where("few"), "token", "left_semi"))
+    crowded = listed.join(counted.where("not few"), "token", "left_semi").union(listed.where(F.col("n") > _LONGEST_PAIRED))
+    return pairs.select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct(), crowded
 
 
 def _long_and_short(rows: DataFrame, work: Workspace, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -315,7 +353,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     similarity = Similarity(percent)
     work = Workspace(docs.sparkSession, "similar-documents")
     members = work.save(shingle_sets(docs, k, similarity), "members")
-    parities = work.save(members.select("set_id", "n_shingles", "parities").dropDuplicates(["set_id"]), "parities")
+    parities = work.save(members.select("set_id", "n_shingles", "parities", "folded").dropDuplicates(["set_id"]), "parities")
 
     def sets_of(name: str, *ids: DataFrame) -> DataFrame:
         wanted = reduce(DataFrame.union, ids).toDF("set_id").distinct()
@@ -333,10 +371,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFra
     edges = work.save(_links(pivots, sets_of("pivot-sets", pivots.select("a"), pivots.select("b")), similarity), "pivot-links")
     labels = work.save(connected_components(edges, work, "pivot-components"), "pivot-labels").withColumnRenamed("node", "set_id")
     listed = listed.join(lengths, "token").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    pairs = work.save(_likely(_pairs_of_lists(listed.where(F.col("n") <= _SHORT_LIST), similarity), parities, similarity), "pairs")
-    long = work.save(listed.where(F.col("n") > _SHORT_LIST).select(F.col("pivot").alias("context"), "pivot", "set_id").distinct(), "long-0")
+    pairs, crowded = _pairs_of_long_lists(listed.where(F.col("n") > _SHORT_LIST), parities, similarity, work)
+    pairs = _pairs_of_lists(listed.where(F.col("n") <= _SHORT_LIST), similarity).union(pairs).distinct()
+    pairs = work.save(_likely(pairs, parities, similarity), "pairs")
+    long = work.save(crowded.select(F.col("pivot").alias("context"), "pivot", "set_id").distinct(), "long-0")
     sets = sets_of("sets", pairs.select("a"), pairs.select("b"), long.select("set_id"))
-    work.drop("pivots", "pivot-sets", "listed", "lists", "parities")
+    work.drop("pivots", "pivot-sets", "listed", "lists", "long-lists", "long-list-pairs", "parities")
 
     turn = 0
     while True:

@@ -59,6 +59,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, percent, k, seed, short_li
     assert got == brute_force(rows, percent, k)
 
 
+def test_long_lists_of_unlike_texts_need_no_centre(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_SHORT_LIST", 8)
+    monkeypatch.setattr(similar_sets, "_differences", None)  # compares members with their list's centre
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcd", k=60)) for _ in range(200)]  # few words, so all triples are shared
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " a"])), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in similar_documents(docs, 90, 3).collect()}
+    assert groups == {i: i for i in range(200)} | {200: 3}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, None), (7, "word " * 30000)], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_documents(docs, 90, 3).collect())
