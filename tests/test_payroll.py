@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelflow.operators import payroll
+from parcelflow.operators.deliveries import consolidate_stops
+from parcelflow.rules import AccountRules
 
 
 def t(h: int, m: int = 0, s: int = 0) -> dt.datetime:
@@ -79,3 +84,14 @@ def test_summary_rows_keep_charged_scans(spark, amount, kept):
     rows = [("HB0104", "Next Day", amount)]
     df = spark.createDataFrame(rows, "account_number string, service_name string, amount_charged double")
     assert (payroll.summary_rows(df).count() == 1) is kept
+
+
+def test_stops_are_consolidated_in_one_pass(spark):
+    at = dt.datetime(2026, 1, 5, 9)
+    rows = [(1, 1, "C", "x", at), (2, 2, "C", "x", at), (3, 3, "C", None, at), (4, 4, "C", None, at), (5, 5, "D", "x", at), (6, 6, None, "x", at), (None, 7, "D", "x", at)]
+    scans = spark.createDataFrame(rows, "id long, order_id long, account_number string, address string, delivery_time timestamp_ntz")
+    numbered = consolidate_stops(scans.withColumn("delivery_date", F.to_date("delivery_time")), AccountRules(consolidation=frozenset("C")))
+    assert {r.order_id: r.consolidation_count for r in numbered.collect()} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 0, 6: 0, 7: 0}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        numbered.explain()
+    assert "Union" not in plan.getvalue()  # a union would read and join the scans twice
