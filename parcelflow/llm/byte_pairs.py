@@ -212,13 +212,12 @@ def round_trip(spark: SparkSession, model: BytePairs):
         spelling, sizes = np.frombuffer(b"".join(spellings), np.uint8), np.array([len(b) for b in spellings])
         starts = np.cumsum(sizes) - sizes
         for texts in batches:
-            tokens, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
             for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
                 ids, ends = state.encode(part.column(0).to_pylist())
-                tokens.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 each = (ids[a:b] for a, b in zip(ends[:-1], ends[1:]))
-                decoded.append(pa.array([_ragged(spelling, starts[t], sizes[t]).tobytes().decode("utf-8", "replace") for t in each], pa.string()))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(tokens), pa.concat_arrays(decoded)], ["tokens", "decoded"])
+                decoded = pa.array([_ragged(spelling, starts[t], sizes[t]).tobytes().decode("utf-8", "replace") for t in each], pa.string())
+                yield pa.StructArray.from_arrays([tokens, decoded], ["tokens", "decoded"])
 
     return code
 
