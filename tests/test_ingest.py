@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelflow.operators.html_rows import rows_of_pages
 from parcelflow.plans import ingest
@@ -64,3 +66,12 @@ def test_rows_of_many_pages_come_in_small_batches():
     assert max(b.num_rows for b in batches) <= 400
     rows = [tuple(r.values()) for b in batches for r in b.to_pylist()]
     assert rows == [r for i in range(0, 1000, 2) for r in ((i, 1, ["a", "b"]), (i, 2, ["c"]))]
+
+
+def test_an_update_writes_one_file_for_each_bucket(spark, tmp_path):
+    path, schema = str(tmp_path / "keyed"), StructType.fromDDL("key long, value long")
+    for value in (1, 2):
+        rows = spark.range(0, 400, 1, 8).select(F.col("id").alias("key"), F.lit(value).cast("long").alias("value"))
+        store.upsert_by_key(spark, rows, path, ["key"], schema, n_buckets=4)
+    assert [len(list(b.glob("*.parquet"))) for b in sorted((tmp_path / "keyed").glob("bucket=*"))] == [1] * 4
+    assert sorted(map(tuple, store.read_keyed_store(spark, path, schema).collect())) == [(i, 2) for i in range(400)]
