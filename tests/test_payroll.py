@@ -5,12 +5,14 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators import payroll
 from parcelflow.operators.deliveries import consolidate_stops
+from parcelflow.operators.relational import flag_close_neighbor
 from parcelflow.rules import AccountRules
 
 
@@ -95,3 +97,24 @@ def test_stops_are_consolidated_in_one_pass(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         numbered.explain()
     assert "Union" not in plan.getvalue()  # a union would read and join the scans twice
+
+
+def test_scans_are_shuffled_once_to_find_close_neighbours(spark):
+    rows = spark.range(2_000).select(
+        "id", (F.col("id") % 7).alias("place"), F.timestamp_seconds(F.col("id") * 60).cast("timestamp_ntz").alias("at"),
+        F.rpad(F.col("id").cast("string"), 1_000, "x").alias("notes"),
+    )
+    flagged = flag_close_neighbor(rows, ["place"], "at", ["id"], 7 * 60, "previous", "close")
+    assert sum(not r.close for r in flagged.collect()) == 7
+    plan = spark._jvm.PythonSQLUtils.explainString(flagged._jdf.queryExecution(), "formatted")
+    (shuffled,) = re.findall(r"sizeInBytes=([\d.]+) MiB", plan)
+    assert float(shuffled) < 3  # the notes alone take 2
+
+
+@pytest.mark.parametrize("direction", ["previous", "next"])
+def test_equal_scans_are_close_with_or_without_a_time(spark, direction):
+    at = dt.datetime(2026, 1, 5, 10)
+    rows = [(1, "A", at), (1, "A", at), (2, "A", at + dt.timedelta(minutes=21)), (3, "A", None), (3, "A", None), (4, None, at), (4, None, at)]
+    df = spark.createDataFrame(rows, "id int, place string, at timestamp_ntz")
+    flagged = flag_close_neighbor(df, ["place"], "at", ["id"], 20 * 60, direction, "close")
+    assert sorted((r.id, r.close) for r in flagged.collect()) == [(1, False), (1, True), (2, False), (3, False), (3, True), (4, False), (4, False)]
