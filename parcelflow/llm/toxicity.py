@@ -5,6 +5,8 @@ and one threshold between each two neighbouring grades. The chance that a text
 is above a threshold is the logistic function of its score less the threshold.
 Most words get no weight at all: a first fit under an absolute-value penalty
 chooses the words that tell grades apart, a second one weighs just these.
+The penalty is what a word could gain by chance, whether it is rare or common,
+so words of a small part of the texts, such as one language, are found as well.
 Words only ever raise a grade: harmless ones do not make up for abuse. Word
 beginnings that a text repeats count like words, for languages whose endings vary.
 """
@@ -55,7 +57,7 @@ class SeverityModel:
         self.words, self.weights, self.thresholds = words, weights, thresholds
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, penalty: float = 4e-3) -> SeverityModel:
+    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, least_texts: int = 5) -> SeverityModel:
         """Fit to texts, given as their distinct hashed words, and their grades.
 
         Only words of ``least_texts`` texts or more can have a weight. Without
@@ -67,11 +69,13 @@ class SeverityModel:
         words, column, seen = np.unique(flat, return_inverse=True, return_counts=True)
         above = np.array([(grades >= g).mean() for g in range(1, top + 1)])
         thresholds = np.log1p(-np.clip(above, 1e-6, 1 - 1e-6)) - np.log(np.clip(above, 1e-6, 1 - 1e-6))
-        weights = np.zeros(len(words))
-        use = (seen >= least_texts)[column]
-        weights, thresholds = cls._descend(row[use], column[use], np.ones(len(words)), grades, thresholds, penalty, 0.0, 300)
+        rare = np.sqrt(len(texts) / seen) if len(words) else np.zeros(0)
+        known = seen >= least_texts
+        # The steepest slope to expect among so many words that have nothing to do with the grades.
+        chance = grades.std() * np.sqrt(2 * np.log(max(known.sum(), 2)) / len(texts)) if len(texts) else 0.0
+        use = known[column]
+        weights, thresholds = cls._descend(row[use], column[use], rare, grades, thresholds, chance, 0.0, 300)
         use = (weights > 0)[column]
-        rare = np.sqrt(len(texts) / seen) if len(words) else weights
         weights, thresholds = cls._descend(row[use], column[use], rare, grades, thresholds, 0.0, 1e-4, 1500)
         return cls(words[weights != 0], weights[weights != 0], thresholds)
 

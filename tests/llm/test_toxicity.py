@@ -20,6 +20,17 @@ def test_grades_of_made_up_texts():
     assert np.abs(expected - grades[2000:]).mean() < 0.35
 
 
+def test_rare_words_of_a_few_texts_count():
+    rng = np.random.default_rng(2)
+    texts = [np.unique(rng.integers(100, 3000, 60)).astype(np.uint64) for _ in range(7000)]
+    grades = (np.arange(7000) % 25 == 0).astype(int)
+    abuse = [rng.choice(50, 5, replace=False).astype(np.uint64) for _ in texts]  # each such word is in 0.4 % of the texts
+    texts = [np.union1d(t, a) if g else t for t, a, g in zip(texts, abuse, grades)]
+    found = SeverityModel.fit(texts[:5000], grades[:5000]).above(texts[5000:])[:, 0] >= 0.5
+    assert found[grades[5000:] == 1].mean() > 0.95
+    assert found[grades[5000:] == 0].mean() < 0.01
+
+
 def test_held_out_documents_of_each_language(spark, sf01):
     docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     model = fit_severity(docs.where("doc_id % 5 <> 0"), grades_of_labels(labels))
