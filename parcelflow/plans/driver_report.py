@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import audits
-from parcelflow.operators import deliveries as dops
 from parcelflow.operators import driver_lines as dl
 from parcelflow.operators import payroll as pops
 from parcelflow.operators import timecards as tops
@@ -122,10 +121,8 @@ class DriverReport:
         period_of_day = self.spark.createDataFrame([*days.items()], "delivery_date date, _period string")
         rows = rows.join(F.broadcast(period_of_day), "delivery_date")
         rows = rows.withColumn("assignee_name", self._of_period(F.col("_period"), F.col("assignee_name"))).drop("_period")
-        rows = dops.attribute_drivers(rows, self.directory, self._last_day(), rules.workforce)
-        rows = dops.stop_counts(pops.signature_deductions(rows, rules.accounts), rules.accounts, rules.services, rules.stops)
         checkpoint_root(self.spark)
-        return rows.checkpoint()
+        return payroll.credited_scans(rows, self.directory, self._last_day(), rules).checkpoint()
 
     @cached_property
     def summary(self) -> DataFrame:

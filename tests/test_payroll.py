@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from parcelflow.operators import payroll
 from parcelflow.operators.deliveries import consolidate_stops
 from parcelflow.operators.relational import flag_close_neighbor
+from parcelflow.plans.payroll import credited_scans, delivery_rows
 from parcelflow.rules import AccountRules
+from parcelflow.sources.tables import SCHEMAS
 
 
 def t(h: int, m: int = 0, s: int = 0) -> dt.datetime:
@@ -118,3 +120,30 @@ def test_equal_scans_are_close_with_or_without_a_time(spark, direction):
     df = spark.createDataFrame(rows, "id int, place string, at timestamp_ntz")
     flagged = flag_close_neighbor(df, ["place"], "at", ["id"], 20 * 60, direction, "close")
     assert sorted((r.id, r.close) for r in flagged.collect()) == [(1, False), (1, True), (2, False), (3, False), (3, True), (4, False), (4, False)]
+
+
+def test_delivery_rows_read_the_fees_once(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        delivery_rows(spark, str(tmp_path), as_of="2026-01-05").explain()
+    assert len(re.findall(r"ReadSchema: struct<[^>]*amount:string", printed.getvalue())) == 1
+
+
+def test_credited_scans_carry_only_what_pay_tables_need(spark):
+    # Made-up scans of one parcel drop each; two of them are a minute apart at one address.
+    scans = [(i, "Jane Doe", t(10, m), "a note that no pay table shows") for i, m in ((1, 0), (2, 1), (3, 50))]
+    rows = spark.createDataFrame(scans, "id long, assignee_name string, delivery_time timestamp_ntz, notes string").withColumns({
+        "driver": F.lit("JANEDOE"), "delivery_date": F.lit(DAY), "customer_id": F.lit(1), "order_id": F.col("id"), "on_time": F.lit(1),
+        "service_fee": F.lit(1.0), "amount_charged": F.lit(2.0),
+        **{c: F.lit("X") for c in (
+            "address", "event", "account_number", "delivery_name", "delivery_address_one", "delivery_state", "delivery_zip", "customer_name", "reference_one",
+            "reference_two", "pod_name", "service_name", "order_number", "pickup_name", "pickup_address_one")},
+    })
+    directory = spark.createDataFrame(
+        [(DAY, "10", "Doe", "Jane", "Driver", "A", "HUB", "Jane Doe")],
+        "report_id date, department_no string, last_name string, first_name string, job_title string, employee_status string, location string, scan_name string")
+    credited = credited_scans(rows, directory, DAY)
+    assert "notes" not in credited.columns
+    assert [(r.id, r.driver_name, r.stop_count) for r in credited.orderBy("id").collect()] == [(1, "DOE, JANE", 1), (2, "DOE, JANE", 0), (3, "DOE, JANE", 1)]
