@@ -131,12 +131,12 @@ def test_delivery_rows_read_the_fees_once(spark, tmp_path):
     assert len(re.findall(r"ReadSchema: struct<[^>]*amount:string", printed.getvalue())) == 1
 
 
-def test_credited_scans_carry_only_what_pay_tables_need(spark):
+def test_credited_scans_carry_little_that_pay_tables_do_not_need(spark):
     # Made-up scans of one parcel drop each; two of them are a minute apart at one address.
     scans = [(i, "Jane Doe", t(10, m), "a note that no pay table shows") for i, m in ((1, 0), (2, 1), (3, 50))]
     rows = spark.createDataFrame(scans, "id long, assignee_name string, delivery_time timestamp_ntz, notes string").withColumns({
         "driver": F.lit("JANEDOE"), "delivery_date": F.lit(DAY), "customer_id": F.lit(1), "order_id": F.col("id"), "on_time": F.lit(1),
-        "service_fee": F.lit(1.0), "amount_charged": F.lit(2.0),
+        "service_fee": F.lit(1.0), "amount_charged": F.lit(2.0), "several_rows": F.col("id") == 3,
         **{c: F.lit("X") for c in (
             "address", "event", "account_number", "delivery_name", "delivery_address_one", "delivery_state", "delivery_zip", "customer_name", "reference_one",
             "reference_two", "pod_name", "service_name", "order_number", "pickup_name", "pickup_address_one")},
@@ -145,5 +145,5 @@ def test_credited_scans_carry_only_what_pay_tables_need(spark):
         [(DAY, "10", "Doe", "Jane", "Driver", "A", "HUB", "Jane Doe")],
         "report_id date, department_no string, last_name string, first_name string, job_title string, employee_status string, location string, scan_name string")
     credited = credited_scans(rows, directory, DAY)
-    assert "notes" not in credited.columns
+    assert [r.notes is None for r in credited.orderBy("id").collect()] == [True, True, False]
     assert [(r.id, r.driver_name, r.stop_count) for r in credited.orderBy("id").collect()] == [(1, "DOE, JANE", 1), (2, "DOE, JANE", 0), (3, "DOE, JANE", 1)]
